@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxtide.functions.times import floor_to, utc_day
+from fxtide.functions.times import floor_to, iso_instant, utc_day
 from fxtide.operators import ordered
 
 ARRIVAL = ["broker_ms", "src_partition", "seq"]
@@ -193,3 +193,24 @@ def duplicate_documents(scanned: DataFrame) -> DataFrame:
         .where(F.size("doc_ids") >= 2)
         .select("currency", "ts_ms", "n_docs", F.size("doc_ids").cast("bigint").alias("n_ids"), "doc_ids")
     )
+
+
+def compact_documents(scanned: DataFrame) -> DataFrame:
+    """One document per group of copies, under an id that depends only on
+    (currency, time, rates), with the group's size. Rates are stored with
+    symbols in sorted order."""
+    keyed = scanned.where(F.col("ts").isNotNull()).select(
+        "currency",
+        F.unix_millis(F.col("ts")).alias("ts_ms"),
+        F.array_sort(F.map_entries(F.col("rates"))).alias("_rates_key"),
+    )
+    groups = keyed.groupBy("currency", "ts_ms", "_rates_key").agg(F.count(F.lit(1)).alias("n_sources"))
+    content = F.to_json(F.struct(F.col("currency"), F.col("ts_ms"), F.col("_rates_key").alias("rates")))
+    return groups.select(
+        F.sha2(content, 256).alias("doc_id"),
+        "currency",
+        "ts_ms",
+        iso_instant(F.col("ts_ms")).alias("timestamp"),
+        F.map_from_entries("_rates_key").alias("rates"),
+        "n_sources",
+    )

@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxtide.functions.text import MEASUREMENT, line_protocol, summary_text, tick_text
-from fxtide.functions.times import iso_instant, utc_day
+from fxtide.functions.times import iso_instant
 from fxtide.operators import fold as folds
-from fxtide.operators import reports, series, ticks
+from fxtide.operators import points, reports, series, ticks
+from fxtide.sinks.files import load_batch, write_messages, write_text
+from fxtide.sinks.folders import run_folder
+from fxtide.sinks.http import FolderTransport, index_documents, write_lines
+from fxtide.sources import csv_lines, point_log, responses
 from fxtide.sources.landing import read_table
 from fxtide.sources.topic import (
     distinct_messages,
@@ -417,12 +421,170 @@ def duplicate_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_documents(scan_rate_indexes(spark, data_dir))
 
 
+def compact_search_indexes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Re-index all matching indexes into one index without copies, under
+    ids derived from content; the compacted index is written to ``out_dir``
+    and read back."""
+    scanned = scan_rate_indexes(spark, data_dir)
+    compacted = reports.compact_documents(scanned)
+    folder = out_dir or run_folder(spark, "compacted-index")
+    compacted.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).select(
+        "doc_id", "currency", "ts_ms", "timestamp", "rates", "n_sources")
+
+
 # ------------------------------------------------------------ time-series log
 
 
+def parse_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The write log's line-protocol text as long-form points."""
+    return point_log.parse_lines(read_table(spark, data_dir, POINT_LOG)).select(
+        "write_id", "status", "measurement", "currency", "symbol", "rate_text", "rate", "timestamp", "ok")
+
+
+def upsert_timeseries_points(spark: SparkSession, data_dir: str, measurement: str = MEASUREMENT) -> DataFrame:
+    """What the time-series store ends up holding."""
+    return points.upsert(point_log.parse_lines(read_table(spark, data_dir, POINT_LOG)), measurement)
+
+
+def undelivered_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose every write attempt failed."""
+    return points.undelivered(read_table(spark, data_dir, POINT_LOG))
+
+
+def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mismatches between the time-series store and the search index."""
+    return points.reconcile(upsert_timeseries_points(spark, data_dir), explode_rate_points(spark, data_dir))
+
+
+def load_points_relational(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           batch_id: int | str = 0) -> DataFrame:
+    """Load the stored points into a relational table in long form; a batch
+    written again replaces its rows. Returns the table's contents."""
+    rows = upsert_timeseries_points(spark, data_dir).select("currency", "timestamp", "symbol", "rate_text", "rate")
+    folder = out_dir or run_folder(spark, "points-table")
+    load_batch(rows, folder, batch_id)
+    return spark.read.parquet(folder).select("currency", "timestamp", "symbol", "rate_text", "rate")
+
+
+# ------------------------------------------------------------------ CSV lines
+
+
+def parse_csv_tick_lines(spark: SparkSession, data_dir: str, now_ms: int | None = None) -> DataFrame:
+    """Raw CSV tick lines parsed into one-rate ticks, with fallback rows."""
+    return csv_lines.parse_tick_lines(read_table(spark, data_dir, CSV_LINES), now_ms).select(
+        "line_id", "currency", "rate", "timestamp", "ok")
+
+
+def csv_window_summaries(spark: SparkSession, data_dir: str, size_ms: int = 300_000,
+                         chunk_ms: int = folds.DEFAULT_CHUNK_MS) -> DataFrame:
+    """Five-minute pairwise-fold summaries per currency from CSV ticks, in
+    line order (landed_at, file_name, line_no, line_id)."""
+    parsed = csv_lines.parse_tick_lines(read_table(spark, data_dir, CSV_LINES)).where("ok").withColumns(
+        {
+            "landed_ms": F.unix_millis(F.col("landed_at")),
+            "window_start_ms": folds.window_start(F.col("timestamp"), size_ms),
+        }
+    )
+    return folds.pairwise_fold(
+        parsed, ["currency", "window_start_ms"], ["landed_ms", "file_name", "line_no", "line_id"], "rate",
+        time="timestamp", arrival_ms="landed_ms", chunk_ms=chunk_ms,
+    ).select("currency", "window_start_ms", "rate", "timestamp", "n_ticks")
+
+
 # ------------------------------------------------------------------ responses
 
 
-def utc_day_of(ts_col: str):
-    """UTC date of a TIMESTAMP column."""
-    return utc_day(F.unix_millis(F.col(ts_col)))
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RESPONSES, responses.RESPONSE_SCHEMA)
+
+
+def extract_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates object of each parsable API response body."""
+    return responses.extract_rates(_responses(spark, data_dir))
+
+
+def keep_watched_symbols(spark: SparkSession, data_dir: str,
+                         symbols: Sequence[str] = WATCHED_SYMBOLS) -> DataFrame:
+    """Each response's rates narrowed to the watched symbols, in list order."""
+    return responses.keep_symbols(extract_response_rates(spark, data_dir), symbols).select("response_id", "rates")
+
+
+def stamp_response_ticks(spark: SparkSession, data_dir: str,
+                         symbols: Sequence[str] = WATCHED_SYMBOLS) -> DataFrame:
+    """Narrowed responses as ticks stamped with base currency and fetch time."""
+    return responses.stamp(responses.keep_symbols(extract_response_rates(spark, data_dir), symbols))
+
+
+def encode_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamped ticks encoded as keyed topic messages."""
+    return responses.encode(stamp_response_ticks(spark, data_dir)).select("response_id", "key", "value")
+
+
+def publish_rate_messages(spark: SparkSession, data_dir: str, topic: str = "fx_ticks",
+                          servers: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Landed API responses turned into keyed tick messages and published to
+    the rates topic (or a folder in message shape)."""
+    msgs = responses.encode(stamp_response_ticks(spark, data_dir))
+    folder = None if servers else (out_dir or run_folder(spark, "published-messages"))
+    write_messages(msgs, topic, servers=servers, folder=folder)
+    return msgs.select("response_id", "currency", "rates", "timestamp", "key", "value")
+
+
+def response_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of API polls by outcome."""
+    o = responses.outcome(_responses(spark, data_dir))
+    return (
+        o.select(series.floor_to(F.unix_millis(F.col("fetched_at")), 3_600_000).alias("hour_ms"), "outcome")
+        .groupBy("hour_ms", "outcome")
+        .agg(F.count(F.lit(1)).alias("n_responses"))
+    )
+
+
+# ----------------------------------------------------------------- deliveries
+
+
+def archive_tick_text(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      name: str = "Tick") -> DataFrame:
+    """Write every decoded tick, before normalisation, as one text line in a
+    folder; returns the lines written."""
+    lines = format_tick_lines(spark, data_dir, name)
+    folder = out_dir or run_folder(spark, "tick-text")
+    write_text(lines, folder)
+    return lines
+
+
+def index_search_documents(spark: SparkSession, data_dir: str, base_url: str | None = None,
+                           index: str = "crypto-rates", batch_size: int = 1000,
+                           transport=None, auth_header: str | None = None) -> DataFrame:
+    """Bulk-index validated tick documents under deterministic ids. Without
+    a store URL the requests are recorded in a folder."""
+    v = ticks.store_rows(valid_rate_ticks(spark, data_dir))
+    docs = v.select(
+        "doc_id",
+        F.lit(index).alias("index_name"),
+        ticks.search_document(F.col("currency"), F.col("rates"), F.col("iso_time")).alias("source"),
+    )
+    if transport is None and base_url is None:
+        transport = FolderTransport(run_folder(spark, "search-requests"))
+    auth = auth_header or spark.conf.get("spark.fxtide.search.auth", None)
+    index_documents(docs, base_url or "http://search.invalid", auth, batch_size, transport)
+    return docs
+
+
+def write_timeseries_points(spark: SparkSession, data_dir: str, base_url: str | None = None,
+                            org: str | None = None, bucket: str | None = None, batch_size: int = 5000,
+                            transport=None) -> DataFrame:
+    """Post line-protocol points in bounded batches at millisecond precision.
+    Organisation, bucket and token come from the session configuration
+    (``spark.fxtide.timeseries.*``) unless given. Without a store URL the
+    requests are recorded in a folder."""
+    lines = store_rate_ticks(spark, data_dir).where(F.col("line").isNotNull()).select("src_partition", "seq", "line")
+    conf = spark.conf
+    org = org or conf.get("spark.fxtide.timeseries.org", "rates")
+    bucket = bucket or conf.get("spark.fxtide.timeseries.bucket", "crypto")
+    token = conf.get("spark.fxtide.timeseries.token", "")
+    if transport is None and base_url is None:
+        transport = FolderTransport(run_folder(spark, "timeseries-requests"))
+    write_lines(lines, base_url or "http://timeseries.invalid", org, bucket, token, batch_size, transport)
+    return lines
