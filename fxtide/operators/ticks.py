@@ -120,23 +120,23 @@ def valid_ticks(messages: DataFrame) -> DataFrame:
 def document_id(mode: str = "deterministic"):
     """The id column of a tick's search document.
 
-    ``deterministic`` hashes (currency, timestamp, src_partition, seq), so a
-    replay of the same message gets the same id in any run or partitioning.
+    ``deterministic`` gives ``<src_partition>-<seq>-<hash of currency and
+    timestamp>``: it depends only on those four values, so a replay of the
+    same message gets the same id in any run or partitioning, and the
+    message position can be read back from the id.
     ``random`` gives a fresh UUID per row and run.
     """
     if mode == "random":
         return F.expr("uuid()")
     if mode != "deterministic":
         raise ValueError(f"unknown id mode: {mode}")
-    key = F.to_json(
-        F.array(
-            F.col("currency"),
-            F.col("timestamp").cast("string"),
-            F.col("src_partition").cast("string"),
-            F.col("seq").cast("string"),
-        )
+    content = F.to_json(F.array(F.col("currency"), F.col("timestamp").cast("string")))
+    return F.concat_ws(
+        "-",
+        F.col("src_partition").cast("string"),
+        F.col("seq").cast("string"),
+        F.substring(F.sha2(content, 256), 1, 16),
     )
-    return F.sha2(key, 256)
 
 
 def search_document(currency, rates, iso_time):
@@ -159,15 +159,19 @@ def store_rows(ticks: DataFrame, measurement: str = "crypto_rates",
     )
 
 
-def decode_scalar_ticks(messages: DataFrame) -> DataFrame:
-    """Decode scalar-topic payloads; one row per message position that is
-    not a tombstone. Output: ``src_partition, seq, broker_ts, currency, rate,
-    timestamp, error``."""
+def decode_scalar_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Decode scalar-topic payloads; one row per message that is not a
+    tombstone (each position once when ``dedupe``). Output: ``topic,
+    src_partition, seq, broker_ts, broker_ms, currency, rate, timestamp,
+    error``."""
     d = decode_scalar(F.col("value"))
-    return drop_tombstones(distinct_messages(messages)).select(
+    src = distinct_messages(messages) if dedupe else messages
+    return drop_tombstones(src).select(
+        "topic",
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("seq"),
         F.col("timestamp").alias("broker_ts"),
+        epoch_ms(F.col("timestamp")).alias("broker_ms"),
         d["currency"].alias("currency"),
         d["rate"].alias("rate"),
         d["timestamp"].alias("timestamp"),

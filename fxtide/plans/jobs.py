@@ -160,6 +160,15 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every message that fails decoding or validation to a quarantine
+    table (raw payload, reason, broker time) and return the table's rows.
+    Valid rows are processed by the other jobs as usual."""
+    folder = out_dir or run_folder(spark, "quarantine")
+    quarantine_rows(spark, data_dir).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def currency_bucket_counts(spark: SparkSession, data_dir: str, width_ms: int = 3_600_000) -> DataFrame:
     """Valid ticks per currency and bucket."""
     return reports.currency_bucket_counts(valid_rate_ticks(spark, data_dir), width_ms)

@@ -1,0 +1,49 @@
+"""Per-key running pairwise fold kept in streaming state.
+
+Used with ``applyInPandasWithState``: each micro-batch's rows of a key are
+sorted by arrival and folded on from the stored value, r = (r + x) / 2, the
+first rate ever seen seeding the fold. The state holds the fold, the count,
+the last tick time and the last arrival position.
+
+Executors run this without the package installed; the module needs only
+pandas, so its functions travel by value.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = "currency string, symbol string, rate double, n_ticks bigint, last_timestamp bigint"
+STATE_SCHEMA = "rate double, n_ticks bigint, last_timestamp bigint"
+ORDER = ["broker_ms", "src_partition", "seq"]
+
+
+def fold_group(key, batches, state):
+    """Fold one key's new rows onto its stored running value."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values(ORDER, kind="mergesort")
+    if state.exists:
+        rate, n, last_ts = state.get
+    else:
+        rate, n, last_ts = None, 0, None
+    for x, t in zip(rows["rate"].tolist(), rows["timestamp"].tolist()):
+        rate = float(x) if rate is None else (rate + float(x)) / 2.0
+        n += 1
+        last_ts = int(t)
+    state.update((rate, int(n), last_ts))
+    yield pd.DataFrame(
+        {
+            "currency": [key[0]],
+            "symbol": [key[1]],
+            "rate": [rate],
+            "n_ticks": [int(n)],
+            "last_timestamp": [last_ts],
+        }
+    )
