@@ -89,9 +89,21 @@ def check_ticks(ticks: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("reason").isNull())
 
 
-def checked_ticks(messages: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Every message position once, decoded, upper-cased and checked."""
-    return check_ticks(uppercase_currency(decode_ticks(distinct_messages(messages), keep_value)))
+#: Columns that name one decoded message.
+TICK_POSITION = ["topic", "src_partition", "seq"]
+
+
+def checked_ticks(messages: DataFrame, keep_value: bool = False, where=None) -> DataFrame:
+    """Every message position once, decoded, upper-cased and checked; with
+    ``where``, only the rows that meet that condition.
+
+    Decoding, checks and the condition are row-local, so they run before the
+    de-duplication of landed copies (copies decode alike) and the shuffle
+    carries only the rows and columns that later steps read."""
+    checked = check_ticks(uppercase_currency(decode_ticks(messages, keep_value)))
+    if where is not None:
+        checked = checked.where(where)
+    return distinct_messages(checked, TICK_POSITION)
 
 
 def valid_ticks(messages: DataFrame) -> DataFrame:
@@ -101,10 +113,11 @@ def valid_ticks(messages: DataFrame) -> DataFrame:
     (numbers), ``rates_text`` (text as decoded) and ``timestamp``.
     Re-sent messages are separate rows; landing copies count once.
     """
-    return (
-        checked_ticks(messages)
-        .where(F.col("valid"))
+    checked = check_ticks(uppercase_currency(decode_ticks(messages)))
+    return distinct_messages(
+        checked.where(F.col("valid"))
         .select(
+            "topic",
             "src_partition",
             "seq",
             "broker_ts",
@@ -113,8 +126,9 @@ def valid_ticks(messages: DataFrame) -> DataFrame:
             F.col("rate_values").alias("rates"),
             F.col("rates").alias("rates_text"),
             "timestamp",
-        )
-    )
+        ),
+        TICK_POSITION,
+    ).drop("topic")
 
 
 def document_id(mode: str = "deterministic"):
@@ -161,12 +175,12 @@ def store_rows(ticks: DataFrame, measurement: str = "crypto_rates",
 
 def decode_scalar_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decode scalar-topic payloads; one row per message that is not a
-    tombstone (each position once when ``dedupe``). Output: ``topic,
+    tombstone (each position once when ``dedupe``, de-duplicated after the
+    row-local decode). Output: ``topic,
     src_partition, seq, broker_ts, broker_ms, currency, rate, timestamp,
     error``."""
     d = decode_scalar(F.col("value"))
-    src = distinct_messages(messages) if dedupe else messages
-    return drop_tombstones(src).select(
+    decoded = drop_tombstones(messages).select(
         "topic",
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("seq"),
@@ -177,3 +191,4 @@ def decode_scalar_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         d["timestamp"].alias("timestamp"),
         d["error"].alias("error"),
     )
+    return distinct_messages(decoded, TICK_POSITION) if dedupe else decoded

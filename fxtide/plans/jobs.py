@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxtide.functions.maps import restrict_symbols
 from fxtide.functions.text import MEASUREMENT, line_protocol, summary_text, tick_text
 from fxtide.functions.times import iso_instant
 from fxtide.operators import fold as folds
@@ -51,11 +52,12 @@ def read_rate_topic(spark: SparkSession, data_dir: str,
 
 def drop_tombstone_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates-topic messages with a non-null value, each position once."""
-    return drop_tombstones(read_rate_topic(spark, data_dir))
+    return distinct_messages(drop_tombstones(read_landed_topic(spark, data_dir, RATE_TOPIC)))
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticks.decode_ticks(read_rate_topic(spark, data_dir))
+    return distinct_messages(ticks.decode_ticks(read_landed_topic(spark, data_dir, RATE_TOPIC)),
+                             ticks.TICK_POSITION)
 
 
 def decode_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,9 @@ def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_tick_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate text read as numbers for ticks that pass every check before the
     rate check; a bad value nulls the whole map and sets error 'rate'."""
-    checked = ticks.checked_ticks(read_landed_topic(spark, data_dir, RATE_TOPIC))
-    return checked.where(F.col("reason").isNull() | (F.col("reason") == "rate")).select(
+    checked = ticks.checked_ticks(read_landed_topic(spark, data_dir, RATE_TOPIC),
+                                  where=F.col("reason").isNull() | (F.col("reason") == "rate"))
+    return checked.select(
         "src_partition",
         "seq",
         F.col("rate_values").alias("rates"),
@@ -150,8 +153,9 @@ def ticks_in_time_range(spark: SparkSession, data_dir: str, start_ms: int | None
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that fails decoding or validation, with its raw payload
     (invalid UTF-8 replaced), reason and broker time."""
-    checked = ticks.checked_ticks(read_landed_topic(spark, data_dir, RATE_TOPIC), keep_value=True)
-    return checked.where(~F.col("valid")).select(
+    checked = ticks.checked_ticks(read_landed_topic(spark, data_dir, RATE_TOPIC), keep_value=True,
+                                  where=~F.col("valid"))
+    return checked.select(
         "src_partition",
         "seq",
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw"),
@@ -211,13 +215,16 @@ def missing_bucket_report(spark: SparkSession, data_dir: str, width_ms: int = 30
 
 def invalid_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts and shares of rejected rates-topic messages by reason."""
-    msgs = distinct_messages(read_landed_topic(spark, data_dir, RATE_TOPIC))
+    msgs = read_landed_topic(spark, data_dir, RATE_TOPIC)
     checked = ticks.check_ticks(ticks.uppercase_currency(ticks.decode_ticks(msgs)))
     tombs = msgs.where(F.col("value").isNull()).select(
-        F.col("timestamp").alias("broker_ts"), F.lit("tombstone").alias("reason")
+        "topic", F.col("partition").alias("src_partition"), F.col("offset").alias("seq"),
+        F.col("timestamp").alias("broker_ts"), F.lit("tombstone").alias("reason"),
     )
-    rows = checked.select("broker_ts", "reason").unionByName(tombs)
-    return reports.reason_shares(rows)
+    rows = checked.select("topic", "src_partition", "seq", "broker_ts", "reason").unionByName(tombs)
+    # Each position once, after the row-local decode: the shuffle carries
+    # the position, broker time and reason only.
+    return reports.reason_shares(distinct_messages(rows, ticks.TICK_POSITION))
 
 
 def symbol_window_fold(spark: SparkSession, data_dir: str, size_ms: int = 300_000,
@@ -237,7 +244,11 @@ def symbol_window_fold(spark: SparkSession, data_dir: str, size_ms: int = 300_00
 def rate_dashboard_from_messages(spark: SparkSession, data_dir: str, start_ms: int | None = None,
                                  end_ms: int | None = None, width_ms: int | None = None) -> DataFrame:
     """The six dashboard panels computed from valid topic ticks."""
-    v = series.in_range(valid_rate_ticks(spark, data_dir).select("rates", "timestamp"), "timestamp", start_ms, end_ms)
+    v = valid_rate_ticks(spark, data_dir).select(
+        restrict_symbols(F.col("rates"), series.PANEL_SYMBOLS).alias("rates"), "timestamp")
+    # Decoding is the costly step: keep the narrowed ticks for the range
+    # and the panels instead of decoding the topic twice.
+    v = series.keep(series.in_range(v, "timestamp", start_ms, end_ms))
     if width_ms is None:
         width_ms = _auto_width_for(v, "timestamp", start_ms, end_ms)
     return series.panels(v, "timestamp", width_ms, "tick_count")
@@ -373,7 +384,7 @@ def median_differences(spark: SparkSession, data_dir: str, width_ms: int = 3_600
                        symbols: Sequence[str] | None = None) -> DataFrame:
     """Change of each symbol's bucket median from the previous bucket."""
     filled = fill_empty_buckets(spark, data_dir, width_ms, symbols)
-    return series.median_change(filled).select("symbol", "bucket_ms", "median_diff")
+    return series.median_change(filled, width_ms).select("symbol", "bucket_ms", "median_diff")
 
 
 def sum_moving_average(spark: SparkSession, data_dir: str, width_ms: int = 3_600_000,
@@ -381,7 +392,7 @@ def sum_moving_average(spark: SparkSession, data_dir: str, width_ms: int = 3_600
                        include_current: bool = False) -> DataFrame:
     """Moving average of each symbol's bucket sums over preceding buckets."""
     filled = fill_empty_buckets(spark, data_dir, width_ms, symbols)
-    return series.moving_average(filled, n=n, include_current=include_current).select(
+    return series.moving_average(filled, width_ms, n=n, include_current=include_current).select(
         "symbol", "bucket_ms", "sum_moving_avg")
 
 
@@ -418,8 +429,10 @@ def auto_interval_width(spark: SparkSession, data_dir: str, start_ms: int | None
 def rate_dashboard(spark: SparkSession, data_dir: str, start_ms: int | None = None,
                    end_ms: int | None = None, width_ms: int | None = None) -> DataFrame:
     """The six dashboard panels over the search documents."""
-    docs = scan_rate_indexes(spark, data_dir).select("rates", F.unix_millis(F.col("ts")).alias("t_ms"))
-    docs = series.in_range(docs, "t_ms", start_ms, end_ms)
+    docs = scan_rate_indexes(spark, data_dir).select(
+        restrict_symbols(F.col("rates"), series.PANEL_SYMBOLS).alias("rates"),
+        F.unix_millis(F.col("ts")).alias("t_ms"))
+    docs = series.keep(series.in_range(docs, "t_ms", start_ms, end_ms))
     if width_ms is None:
         width_ms = _auto_width_for(docs, "t_ms", start_ms, end_ms)
     return series.panels(docs, "t_ms", width_ms, "doc_count")

@@ -66,14 +66,21 @@ def stream_landed_topic(spark: SparkSession, root: str, name: str = "rate_messag
     return stream_table(spark, root, name, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message position (topic, partition, offset).
+#: Columns that name one message.
+POSITION = ["topic", "partition", "offset"]
+
+
+def distinct_messages(messages: DataFrame, position: list[str] | None = None) -> DataFrame:
+    """One row per message position (topic, partition, offset by default).
 
     Copies written by a repeated landing batch are equal in every column, so
-    whole-row distinct is exact and runs as a hash aggregate with map-side
-    partial de-duplication.
+    keeping any one row per position is exact. The de-duplication groups on
+    the position alone and merges map-side; jobs that derive narrow columns
+    from a message (decode, validate, project) should do so before calling
+    this, so that the shuffle carries those columns instead of the raw
+    payload, and columns no later step reads are pruned from it.
     """
-    return messages.distinct()
+    return messages.dropDuplicates(position or POSITION)
 
 
 def from_position(messages: DataFrame, start: str | Mapping[int, int] = "earliest") -> DataFrame:

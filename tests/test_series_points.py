@@ -66,7 +66,7 @@ def test_gap_fixture(spark):
     rows = [("BTC", float(x), m * 60_000 + i) for m, xs in rates.items() for i, x in enumerate(xs)]
     pts = spark.createDataFrame(rows, "symbol string, rate double, ts_ms bigint")
     filled = series.fill_symbol_buckets(series.bucket_stats(pts, 60_000), 60_000)
-    out = series.moving_average(series.median_change(filled))
+    out = series.moving_average(series.median_change(filled, 60_000), 60_000)
     got = [(r["rate_sum"], r["rate_median"], r["median_diff"], r["sum_moving_avg"])
            for r in out.orderBy("bucket_ms").collect()]
     want = [(4, 2, None, None), (15, 3, 1, 4), (0, None, None, 9.5), (5, 5, None, 19 / 3),
@@ -75,7 +75,7 @@ def test_gap_fixture(spark):
         for a, b in zip(g, w):
             assert close(a, None if b is None else float(b))
     assert len(got) == 7
-    inc = series.moving_average(filled, n=2, include_current=True).orderBy("bucket_ms").collect()
+    inc = series.moving_average(filled, 60_000, n=2, include_current=True).orderBy("bucket_ms").collect()
     assert close(inc[1]["sum_moving_avg"], 9.5)
 
 
@@ -252,3 +252,22 @@ def test_response_cases(spark):
     got = responses.keep_symbols(responses.extract_rates(df)).withColumn("k", F.map_keys("rates")).orderBy(
         "response_id").collect()
     assert [r["k"] for r in got] == [["BTC", "LTC"], [], []]
+
+
+def test_exact_medians_band(spark):
+    # Made-up groups: sizes around a small sketch accuracy so that large
+    # groups take the banded path, with ties, repeats and a null value.
+    import random
+
+    from fxtide.operators.median import exact_medians
+
+    rnd = random.Random(7)
+    rows = []
+    for g, n in enumerate([1, 2, 3, 7, 40, 41, 199, 200, 1000, 2001]):
+        for _ in range(n):
+            rows.append((g, float(rnd.choice([rnd.randint(0, 5), rnd.uniform(-1e6, 1e6)]))))
+    rows.append((3, None))
+    df = spark.createDataFrame(rows, "g int, v double").repartition(7)
+    got = {r["g"]: (r["m"], r["n"]) for r in exact_medians(df, ["g"], "v", "m", accuracy=50, count_out="n").collect()}
+    want = {r["g"]: (r["m"], r["n"]) for r in df.groupBy("g").agg(F.median("v").alias("m"), F.count("v").alias("n")).collect()}
+    assert got == want
