@@ -1,0 +1,45 @@
+"""Reference SQL for jobs whose result plain SQL can state.
+
+Each statement reads the landed tables as views under their own names
+(``rate_documents``, ``scalar_messages`` ...) and is written for DuckDB, an
+engine independent of Spark, so that tests can compare a job's result with
+a second implementation. The statements live beside the jobs in ``sql/``,
+one file each, named for what they compute.
+"""
+
+from __future__ import annotations
+
+import os
+
+_FOLDER = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+#: Job name to the file holding the SQL that states its result.
+REFERENCE_FILES = {
+    "explode_rate_points": "document_points.sql",
+    "bucket_rate_sums": "bucket_rate_sums.sql",
+    "bucket_rate_medians": "bucket_rate_medians.sql",
+    "fill_empty_buckets": "filled_bucket_series.sql",
+    "median_differences": "bucket_median_changes.sql",
+    "sum_moving_average": "bucket_sum_moving_average.sql",
+    "date_histogram_counts": "document_hour_counts.sql",
+    "rate_dashboard": "document_dashboard_panels.sql",
+    "duplicate_documents_report": "replayed_document_groups.sql",
+    "undelivered_points": "undelivered_lines.sql",
+    "csv_window_summaries": "csv_window_folds.sql",
+    "decode_scalar_messages": "scalar_ticks.sql",
+    "tumbling_window_counts": "scalar_window_counts.sql",
+    "window_mean_rates": "scalar_window_means.sql",
+    "window_pairwise_fold": "scalar_window_folds.sql",
+    "late_ticks_report": "late_scalar_ticks.sql",
+}
+
+
+def reference_sql(job: str) -> str:
+    """The reference SQL of a job."""
+    with open(os.path.join(_FOLDER, REFERENCE_FILES[job]), encoding="utf-8") as f:
+        return f.read()
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Every job that has reference SQL, with its statement."""
+    return {job: reference_sql(job) for job in REFERENCE_FILES}
