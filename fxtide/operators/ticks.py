@@ -179,6 +179,10 @@ def decode_scalar_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     row-local decode). Output: ``topic,
     src_partition, seq, broker_ts, broker_ms, currency, rate, timestamp,
     error``."""
+    # A JSON object that repeats a key is still one object; the last value
+    # wins, as in the producers' JSON libraries. Spark's variant parser
+    # rejects repeated keys unless this is set for the session.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = decode_scalar(F.col("value"))
     decoded = drop_tombstones(messages).select(
         "topic",

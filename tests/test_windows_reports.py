@@ -26,6 +26,21 @@ def test_scalar_decode_matches_plain_python(spark, data_dir):
         assert close(g["rate"], r)
 
 
+def test_scalar_decode_repeated_keys(spark):
+    # Made-up payloads: a map tick whose symbol repeats, and a repeated rate.
+    from helpers import messages
+
+    from fxtide.operators.ticks import decode_scalar_ticks
+
+    msgs = messages(spark, [
+        '{"currency": "USD", "rates": {"BTC": "1", "BTC": "2"}, "timestamp": 5}',
+        '{"currency": "USD", "rate": 1.5, "rate": 2.5, "timestamp": 5}',
+        '{"currency": "USD", "rate": "1.5", "timestamp": 5}',
+    ], topic="fx_scalar_ticks")
+    got = [(r["error"], r["rate"]) for r in decode_scalar_ticks(msgs).orderBy("seq").collect()]
+    assert got == [("missing", None), (None, 2.5), ("missing", None)]
+
+
 @pytest.mark.parametrize("chunk_ms", [1_000, 10_000, 10**12])
 def test_window_fold_matches_plain_python(spark, data_dir, chunk_ms):
     expected = brute.window_fold(brute.good_scalar(data_dir))
