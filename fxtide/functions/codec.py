@@ -58,25 +58,22 @@ def coerce_epoch(text: Column) -> Column:
     )
 
 
-def decode_tick(value: Column) -> Column:
-    """Decode a map-tick payload into ``struct<currency, rates, timestamp,
-    error>``.
+def parse_tick_payload(text: Column) -> Column:
+    """Parse a map-tick payload with the strict reader. Select it as its own
+    column so that each payload is parsed once per row."""
+    return F.from_json(text, TICK_PAYLOAD, STRICT_JSON)
 
-    ``error`` is ``'decode'`` when the payload is not one JSON object or when
-    ``rates`` is present but neither an object nor null; the other fields are
-    then null. Otherwise: ``currency`` is the text (a number as its text),
-    ``rates`` maps symbol to text in input order with a repeated symbol
-    keeping its last value at its first position, and ``timestamp`` is
-    coerced with :func:`coerce_epoch`.
-    """
-    text = payload_text(value)
-    parsed = F.from_json(text, TICK_PAYLOAD, STRICT_JSON)
+
+def tick_fields(text: Column, parsed: Column) -> Column:
+    """The decoded fields of a map tick from its text and its parse, as
+    ``struct<currency, rates, timestamp, error>``; ``rates`` still holds a
+    repeated symbol twice (see :func:`decode_tick`)."""
     ok = is_one_object(text, parsed)
     return F.when(
         ok,
         F.struct(
             parsed["currency"].alias("currency"),
-            last_value_wins(parsed["rates"]).alias("rates"),
+            parsed["rates"].alias("rates"),
             coerce_epoch(parsed["timestamp"]).alias("timestamp"),
             F.lit(None).cast("string").alias("error"),
         ),
@@ -90,6 +87,30 @@ def decode_tick(value: Column) -> Column:
     )
 
 
+def decode_tick(value: Column) -> Column:
+    """Decode a map-tick payload into ``struct<currency, rates, timestamp,
+    error>``.
+
+    ``error`` is ``'decode'`` when the payload is not one JSON object or when
+    ``rates`` is present but neither an object nor null; the other fields are
+    then null. Otherwise: ``currency`` is the text (a number as its text),
+    ``rates`` maps symbol to text in input order with a repeated symbol
+    keeping its last value at its first position, and ``timestamp`` is
+    coerced with :func:`coerce_epoch`.
+
+    As one expression this parses the payload several times per row; over a
+    DataFrame, :func:`fxtide.operators.ticks.decode_ticks` stages the parse.
+    """
+    text = payload_text(value)
+    d = tick_fields(text, parse_tick_payload(text))
+    return F.struct(
+        d["currency"].alias("currency"),
+        last_value_wins(d["rates"]).alias("rates"),
+        d["timestamp"].alias("timestamp"),
+        d["error"].alias("error"),
+    )
+
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtide.functions.codec import decode_scalar, decode_tick
-from fxtide.functions.maps import has_bad_number, numeric_values
+from fxtide.functions.codec import decode_scalar, parse_tick_payload, payload_text, tick_fields
+from fxtide.functions.maps import has_bad_number, last_value_wins, numeric_values
 from fxtide.functions.text import line_protocol
 from fxtide.functions.times import epoch_ms, iso_instant
 from fxtide.sources.topic import distinct_messages, drop_tombstones
@@ -43,21 +43,28 @@ def decode_ticks(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     Output: ``topic, src_partition, seq, broker_ts, currency, rates``
     (symbol to text), ``timestamp`` (epoch ms) and ``error`` (``'decode'`` or
     null). With ``keep_value`` the raw ``value`` bytes are carried too.
+
+    The parse, the field extraction and the collapse of repeated symbols are
+    separate projections, so each payload is parsed once per row.
     """
-    d = decode_tick(F.col("value"))
-    cols = [
+    position = [
         "topic",
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("seq"),
         F.col("timestamp").alias("broker_ts"),
-        d["currency"].alias("currency"),
-        d["rates"].alias("rates"),
-        d["timestamp"].alias("timestamp"),
-        d["error"].alias("error"),
     ]
-    if keep_value:
-        cols.append("value")
-    return drop_tombstones(messages).select(*cols)
+    kept = ["value"] if keep_value else []
+    names = ["topic", "src_partition", "seq", "broker_ts", *kept]
+    text = drop_tombstones(messages).select(*position, *kept, payload_text(F.col("value")).alias("_text"))
+    parsed = text.withColumn("_parsed", parse_tick_payload(F.col("_text")))
+    fields = parsed.select(*names, tick_fields(F.col("_text"), F.col("_parsed")).alias("_d"))
+    return fields.select(
+        *names,
+        F.col("_d")["currency"].alias("currency"),
+        last_value_wins(F.col("_d")["rates"]).alias("rates"),
+        F.col("_d")["timestamp"].alias("timestamp"),
+        F.col("_d")["error"].alias("error"),
+    )
 
 
 def uppercase_currency(ticks: DataFrame) -> DataFrame:
@@ -72,8 +79,10 @@ def check_ticks(ticks: DataFrame) -> DataFrame:
 
     Expects decoded, upper-cased ticks.
     """
-    nums = numeric_values(F.col("rates"))
-    bad_rate = F.coalesce(has_bad_number(nums), F.lit(False))
+    staged = ticks.withColumn("_nums", numeric_values(F.col("rates"))).withColumn(
+        "_bad_rate", F.coalesce(has_bad_number(F.col("_nums")), F.lit(False))
+    )
+    bad_rate = F.col("_bad_rate")
     reason = (
         F.when(F.col("error").isNotNull(), F.lit("decode"))
         .when(F.col("currency").isNull() | (F.col("currency") == ""), F.lit("currency"))
@@ -81,12 +90,12 @@ def check_ticks(ticks: DataFrame) -> DataFrame:
         .when(~(F.col("timestamp") > 0), F.lit("timestamp"))
         .when(bad_rate, F.lit("rate"))
     )
-    return ticks.withColumns(
+    return staged.withColumns(
         {
-            "rate_values": F.when(~bad_rate, nums),
+            "rate_values": F.when(~bad_rate, F.col("_nums")),
             "reason": reason,
         }
-    ).withColumn("valid", F.col("reason").isNull())
+    ).withColumn("valid", F.col("reason").isNull()).drop("_nums", "_bad_rate")
 
 
 #: Columns that name one decoded message.
@@ -97,13 +106,13 @@ def checked_ticks(messages: DataFrame, keep_value: bool = False, where=None) ->
     """Every message position once, decoded, upper-cased and checked; with
     ``where``, only the rows that meet that condition.
 
-    Decoding, checks and the condition are row-local, so they run before the
+    Decoding and checks are row-local, so they run before the
     de-duplication of landed copies (copies decode alike) and the shuffle
-    carries only the rows and columns that later steps read."""
-    checked = check_ticks(uppercase_currency(decode_ticks(messages, keep_value)))
-    if where is not None:
-        checked = checked.where(where)
-    return distinct_messages(checked, TICK_POSITION)
+    carries only the columns that later steps read. The condition is applied
+    after it: a filter below would be pushed into the decode and parse each
+    payload a second time."""
+    checked = distinct_messages(check_ticks(uppercase_currency(decode_ticks(messages, keep_value))), TICK_POSITION)
+    return checked if where is None else checked.where(where)
 
 
 def valid_ticks(messages: DataFrame) -> DataFrame:
@@ -114,10 +123,13 @@ def valid_ticks(messages: DataFrame) -> DataFrame:
     Re-sent messages are separate rows; landing copies count once.
     """
     checked = check_ticks(uppercase_currency(decode_ticks(messages)))
+    # The validity filter runs after the de-duplication of landed copies: a
+    # filter below it would be pushed into the decode and parse each payload
+    # twice, which costs more than shuffling the few invalid rows.
     return distinct_messages(
-        checked.where(F.col("valid"))
-        .select(
+        checked.select(
             "topic",
+            "valid",
             "src_partition",
             "seq",
             "broker_ts",
@@ -128,7 +140,7 @@ def valid_ticks(messages: DataFrame) -> DataFrame:
             "timestamp",
         ),
         TICK_POSITION,
-    ).drop("topic")
+    ).where(F.col("valid")).drop("topic", "valid")
 
 
 def document_id(mode: str = "deterministic"):
