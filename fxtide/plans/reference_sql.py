@@ -15,6 +15,9 @@ _FOLDER = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 #: Job name to the file holding the SQL that states its result.
 REFERENCE_FILES = {
+    "read_rate_topic": "topic_messages.sql",
+    "drop_tombstones": "topic_messages_without_tombstones.sql",
+    "response_error_report": "hourly_poll_outcomes.sql",
     "explode_rate_points": "document_points.sql",
     "bucket_rate_sums": "bucket_rate_sums.sql",
     "bucket_rate_medians": "bucket_rate_medians.sql",
@@ -25,6 +28,10 @@ REFERENCE_FILES = {
     "rate_dashboard": "document_dashboard_panels.sql",
     "duplicate_documents_report": "replayed_document_groups.sql",
     "undelivered_points": "undelivered_lines.sql",
+    "parse_point_lines": "line_protocol_points.sql",
+    "upsert_timeseries_points": "stored_points.sql",
+    "load_points_relational": "relational_points.sql",
+    "reconcile_stores": "store_mismatches.sql",
     "csv_window_summaries": "csv_window_folds.sql",
     "decode_scalar_messages": "scalar_ticks.sql",
     "tumbling_window_counts": "scalar_window_counts.sql",
