@@ -133,6 +133,23 @@ def test_streaming_bucket_aggregates_equal_batch(spark, small_dir, scratch):
         assert close(got[k]["rate_median"], brute.median(xs), 1e-12)
 
 
+def test_streaming_bucket_aggregates_across_batches(spark, small_dir, scratch):
+    # The landed topic split into five files read one per micro-batch, with
+    # the landed copies of a message scattered at random over the files.
+    from helpers import write_table
+    from pyspark.sql import functions as F
+
+    msgs = spark.read.parquet(f"{small_dir}/rate_messages.parquet")
+    write_table(msgs.repartition(5, F.rand(3)), scratch + "/split", "rate_messages")
+    got = keyed(streams.streaming_bucket_aggregates(spark, scratch + "/split", root=scratch + "/b5",
+                                                    max_files_per_trigger=1), ["symbol", "bucket_ms"])
+    want = keyed(streams.streaming_bucket_aggregates(spark, small_dir, root=scratch + "/b1"), ["symbol", "bucket_ms"])
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert got[k]["n_points"] == w["n_points"] and close(got[k]["rate_sum"], w["rate_sum"], 1e-9)
+        assert close(got[k]["rate_median"], w["rate_median"], 1e-12)
+
+
 def test_running_fold_equals_batch(spark, small_dir, scratch):
     got = keyed(streams.running_pairwise_average(spark, small_dir, root=scratch + "/r"), ["currency", "symbol"])
     seqs = {}
