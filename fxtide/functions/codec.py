@@ -38,14 +38,27 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _single_value(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value: read as the items of
+    a JSON array, it gives one item (``{}{}`` fails to parse, ``{},{}``
+    gives two)."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_MAP)
+    return F.coalesce(F.size(items) == 1, F.lit(False))
+
+
 def is_one_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object: it parsed without a
-    corrupt record and nothing but white space follows the closing brace."""
+    corrupt record, starts with an opening brace and ends with a closing one.
+    The reader stops after the first object, so text where a closing brace
+    is followed by another opening one (``{}{}``) is also checked to hold a
+    single value; that second parse runs only for such text."""
+    suspect = text.rlike(r"\}[ \t\r\n,]*\{")
     return (
         parsed.isNotNull()
         & parsed["_corrupt"].isNull()
         & text.rlike(r"^[ \t\r\n]*\{")
         & text.rlike(r"\}[ \t\r\n]*$")
+        & F.when(suspect, _single_value(text)).otherwise(F.lit(True))
     )
 
 

@@ -203,3 +203,19 @@ def test_time_range_is_half_open(spark, small_dir):
 
 def test_rates_close_helper():
     assert close(1.0, 1.0 + 1e-12) and not close(1.0, 1.1)
+
+
+def test_decode_needs_exactly_one_object(spark):
+    # Made-up payloads: two objects in a row, two separated by a comma, and a
+    # brace pair inside a string, which is still one object.
+    from helpers import messages
+
+    from fxtide.operators.ticks import decode_ticks
+
+    msgs = messages(spark, [
+        '{}{}',
+        '{"currency": "usd", "rates": {}, "timestamp": 5},{}',
+        '{"currency": "usd", "rates": {"BTC": "}{"}, "timestamp": 5}',
+    ])
+    got = [(r["error"], r["rates"]) for r in decode_ticks(msgs).orderBy("seq").collect()]
+    assert got == [("decode", None), ("decode", None), (None, {"BTC": "}{"})]
