@@ -167,3 +167,39 @@ def test_stream_dedupe_keeps_one_per_resend_group(spark, small_dir, scratch):
     groups = {(t["currency"], t["timestamp"], tuple(sorted(t["rates"].items()))) for t in brute.valid_ticks(small_dir)}
     assert len(got) == len(groups)
     assert os.path.isdir(scratch + "/d/checkpoint")
+
+
+def test_window_state_emits_closed_windows_across_batches(spark, scratch):
+    # Made-up scalar ticks in five files, read one file per micro-batch, in
+    # time order: windows close as the watermark passes them.
+    from helpers import messages
+
+    base = 1_709_251_200_000  # a window start
+    files = [
+        [(1.0, base + 1_000), (2.0, base + 100_000), (4.0, base + 200_000)],
+        [(8.0, base + 250_000), (3.0, base + 310_000), (5.0, base + 320_000)],
+        [(7.0, base + 700_000)],
+        [(9.0, base + 1_300_000)],
+        [(6.0, base + 1_310_000)],
+    ]
+    folder = scratch + "/scalar"
+    offset = 0
+    for i, rows in enumerate(files):
+        payloads = [f'{{"currency": "USD", "rate": {x}, "timestamp": {t}}}' for x, t in rows]
+        df = messages(spark, payloads, topic="fx_scalar_ticks", start_ms=base + 400_000 * i)
+        df = df.withColumn("offset", df["offset"] + offset).coalesce(1)
+        df.write.mode("append").parquet(folder + "/scalar_messages.parquet")
+        offset += len(rows)
+    root = scratch + "/ws"
+    streams._window_summary_run(spark, folder, root, "1 minute", max_files_per_trigger=1)
+    emitted = {r["window_start_ms"]: r for r in spark.read.parquet(root + "/summaries").collect()}
+    # The fourth batch runs under watermark 640_000 and closes windows 0 and
+    # 300_000; the fifth, under 1_240_000, closes 600_000; 1_200_000 stays
+    # open until the end of input, when it is added from the same ticks.
+    assert sorted(k - base for k in emitted) == [0, 300_000, 600_000]
+    assert close(emitted[base]["rate"], 5.375, 1e-12)
+    assert emitted[base]["n_ticks"] == 4 and emitted[base]["timestamp"] == base + 250_000
+    assert close(emitted[base + 300_000]["rate"], 4.0, 1e-12)
+    everything = keyed(streams.window_summary_stream(spark, folder, root=scratch + "/ws2"),
+                       ["currency", "window_start_ms"])
+    assert sorted(k[1] - base for k in everything) == [0, 300_000, 600_000, 1_200_000]
