@@ -66,3 +66,16 @@ def parse_iso_instant(text: Column) -> Column:
         "yyyy-MM-dd'T'HH:mm:ssXXX",
     ]
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in patterns])
+
+
+_UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+
+
+def interval_ms(text: str) -> int:
+    """A delay written as Spark writes watermark delays (``'1 minute'``,
+    ``'90 seconds'``, ``'2 hours'``) in milliseconds."""
+    amount, unit = text.split()
+    unit = unit.lower().rstrip("s")
+    if unit not in _UNIT_MS:
+        raise ValueError(f"unknown time unit in {text!r}")
+    return int(float(amount) * _UNIT_MS[unit])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fxtide.functions.codec import decode_scalar, parse_tick_payload, payload_text, tick_fields
 from fxtide.functions.maps import has_bad_number, last_value_wins, numeric_values
+from fxtide.functions.plans import computed_once
 from fxtide.functions.text import line_protocol
 from fxtide.functions.times import epoch_ms, iso_instant
 from fxtide.sources.topic import distinct_messages, drop_tombstones
@@ -45,7 +46,8 @@ def decode_ticks(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     null). With ``keep_value`` the raw ``value`` bytes are carried too.
 
     The parse, the field extraction and the collapse of repeated symbols are
-    separate projections, so each payload is parsed once per row.
+    separate projections, and their result passes :func:`computed_once`, so
+    each payload is parsed once per row whatever filters follow.
     """
     position = [
         "topic",
@@ -58,13 +60,13 @@ def decode_ticks(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     text = drop_tombstones(messages).select(*position, *kept, payload_text(F.col("value")).alias("_text"))
     parsed = text.withColumn("_parsed", parse_tick_payload(F.col("_text")))
     fields = parsed.select(*names, tick_fields(F.col("_text"), F.col("_parsed")).alias("_d"))
-    return fields.select(
+    return computed_once(fields.select(
         *names,
         F.col("_d")["currency"].alias("currency"),
         last_value_wins(F.col("_d")["rates"]).alias("rates"),
         F.col("_d")["timestamp"].alias("timestamp"),
         F.col("_d")["error"].alias("error"),
-    )
+    ))
 
 
 def uppercase_currency(ticks: DataFrame) -> DataFrame:
@@ -196,15 +198,16 @@ def decode_scalar_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     # rejects repeated keys unless this is set for the session.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = decode_scalar(F.col("value"))
-    decoded = drop_tombstones(messages).select(
+    decoded = drop_tombstones(messages).select(F.col("*"), d.alias("_d")).select(
         "topic",
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("seq"),
         F.col("timestamp").alias("broker_ts"),
         epoch_ms(F.col("timestamp")).alias("broker_ms"),
-        d["currency"].alias("currency"),
-        d["rate"].alias("rate"),
-        d["timestamp"].alias("timestamp"),
-        d["error"].alias("error"),
+        F.col("_d")["currency"].alias("currency"),
+        F.col("_d")["rate"].alias("rate"),
+        F.col("_d")["timestamp"].alias("timestamp"),
+        F.col("_d")["error"].alias("error"),
     )
+    decoded = computed_once(decoded)
     return distinct_messages(decoded, TICK_POSITION) if dedupe else decoded

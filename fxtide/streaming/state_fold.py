@@ -48,62 +48,3 @@ def fold_group(key, batches, state):
         }
     )
 
-
-WINDOW_OUTPUT_SCHEMA = "currency string, window_start_ms bigint, rate double, timestamp bigint, n_ticks bigint"
-WINDOW_STATE_SCHEMA = "rate double, n_ticks bigint, max_timestamp bigint"
-
-
-def _fold_rows(rows, rate, n, max_ts):
-    rows = rows.sort_values(ORDER, kind="mergesort")
-    for x, t in zip(rows["rate"].tolist(), rows["timestamp"].tolist()):
-        rate = float(x) if rate is None else (rate + float(x)) / 2.0
-        n += 1
-        max_ts = int(t) if max_ts is None else max(max_ts, int(t))
-    return rate, n, max_ts
-
-
-def _summary(key, rate, n, max_ts):
-    return pd.DataFrame(
-        {
-            "currency": [key[0]],
-            "window_start_ms": [int(key[1])],
-            "rate": [rate],
-            "timestamp": [max_ts],
-            "n_ticks": [int(n)],
-        }
-    )
-
-
-def window_fold_group(size_ms, key, batches, state):
-    """Fold one (currency, window start) group's new rows onto its stored
-    accumulator, and emit the summary once when the event-time watermark
-    passes the window's end.
-
-    The state is three numbers whatever the window holds. Rows of a window
-    that closed before it was ever seen are late and dropped, as a windowed
-    aggregate drops them; rows that reach a window whose end the watermark
-    has just passed are folded in and the window is emitted at once.
-    """
-    if state.hasTimedOut:
-        rate, n, max_ts = state.get
-        state.remove()
-        yield _summary(key, rate, n, max_ts)
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    end_ms = int(key[1]) + int(size_ms)
-    watermark = state.getCurrentWatermarkMs()
-    if state.exists:
-        rate, n, max_ts = state.get
-    elif watermark >= end_ms:
-        return
-    else:
-        rate, n, max_ts = None, 0, None
-    rate, n, max_ts = _fold_rows(pd.concat(frames, ignore_index=True), rate, n, max_ts)
-    if watermark >= end_ms:
-        state.remove()
-        yield _summary(key, rate, n, max_ts)
-        return
-    state.update((rate, int(n), max_ts))
-    state.setTimeoutTimestamp(end_ms)
