@@ -162,6 +162,30 @@ def test_running_fold_equals_batch(spark, small_dir, scratch):
         assert got[k]["n_ticks"] == len(xs) and got[k]["last_timestamp"] == xs[-1][1]
 
 
+def test_running_fold_across_batches(spark, small_dir, scratch):
+    # The landed topic split into four files by broker time, written one
+    # after another and read one per micro-batch: batches follow arrival.
+    import time
+
+    from pyspark.sql import functions as F
+
+    msgs = spark.read.parquet(f"{small_dir}/rate_messages.parquet")
+    cuts = [r[0] for r in msgs.select(F.percentile_approx(F.unix_millis("timestamp"), [0.25, 0.5, 0.75])).first()]
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        t = F.unix_millis("timestamp")
+        part = msgs.where((t >= lo if lo is not None else F.lit(True)) & (t < hi if hi is not None else F.lit(True)))
+        part.coalesce(1).write.mode("append").parquet(scratch + "/split/rate_messages.parquet")
+        time.sleep(1.1)
+    got = keyed(streams.running_pairwise_average(spark, scratch + "/split", root=scratch + "/r4",
+                                                 max_files_per_trigger=1), ["currency", "symbol"])
+    want = keyed(streams.running_pairwise_average(spark, small_dir, root=scratch + "/r1"), ["currency", "symbol"])
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert close(got[k]["rate"], w["rate"], 1e-9), k
+        assert got[k]["n_ticks"] == w["n_ticks"] and got[k]["last_timestamp"] == w["last_timestamp"]
+
+
 def test_stream_dedupe_keeps_one_per_resend_group(spark, small_dir, scratch):
     got = streams.stream_dedupe_ticks(spark, small_dir, root=scratch + "/d").collect()
     groups = {(t["currency"], t["timestamp"], tuple(sorted(t["rates"].items()))) for t in brute.valid_ticks(small_dir)}
