@@ -18,6 +18,7 @@ from fxtide.functions.maps import restrict_symbols
 from fxtide.functions.text import MEASUREMENT, line_protocol, summary_text, tick_text
 from fxtide.functions.times import iso_instant
 from fxtide.operators import fold as folds
+from fxtide.operators.ordered import key_by
 from fxtide.operators import points, reports, series, ticks
 from fxtide.sinks.files import load_batch, write_messages, write_text
 from fxtide.sinks.folders import run_folder
@@ -601,7 +602,11 @@ def write_timeseries_points(spark: SparkSession, data_dir: str, base_url: str |
     Organisation, bucket and token come from the session configuration
     (``spark.fxtide.timeseries.*``) unless given. Without a store URL the
     requests are recorded in a folder."""
-    lines = store_rate_ticks(spark, data_dir).where(F.col("line").isNotNull()).select("src_partition", "seq", "line")
+    rows = ticks.store_rows(valid_rate_ticks(spark, data_dir)).where(F.col("line").isNotNull())
+    # One writer per point (currency and time), in arrival order: the store
+    # keeps the point's last write whatever the partitioning upstream.
+    lines = key_by(rows, ["currency", "timestamp"], ["broker_ms", "src_partition", "seq"]).select(
+        "src_partition", "seq", "line")
     conf = spark.conf
     org = org or conf.get("spark.fxtide.timeseries.org", "rates")
     bucket = bucket or conf.get("spark.fxtide.timeseries.bucket", "crypto")

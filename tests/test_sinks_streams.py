@@ -227,3 +227,27 @@ def test_window_state_emits_closed_windows_across_batches(spark, scratch):
     everything = keyed(streams.window_summary_stream(spark, folder, root=scratch + "/ws2"),
                        ["currency", "window_start_ms"])
     assert sorted(k[1] - base for k in everything) == [0, 300_000, 600_000, 1_200_000]
+
+
+def test_console_prints_raw_ticks(spark, small_dir, scratch, capfd):
+    from fxtide.sources.topic import stream_landed_topic
+    from fxtide.streaming import jobs as sj
+
+    q = sj.print_raw_ticks(stream_landed_topic(spark, small_dir, "rate_messages"), scratch + "/console")
+    q.awaitTermination()
+    printed = sum(p["numInputRows"] for p in q.recentProgress)
+    assert printed == spark.read.parquet(f"{small_dir}/rate_messages.parquet").count()
+
+
+def test_key_by_keeps_each_key_in_one_ordered_partition(spark):
+    from pyspark.sql import functions as F
+
+    from fxtide.operators.ordered import key_by
+
+    df = spark.range(2000).select((F.col("id") % 7).alias("k"), (F.col("id") * 7919 % 2000).alias("t"))
+    keyed_df = key_by(df, ["k"], ["t"], n=4).withColumn("p", F.spark_partition_id())
+    rows = keyed_df.collect()
+    assert len({(r["k"], r["p"]) for r in rows}) == 7
+    for part in {r["p"] for r in rows}:
+        ts = [r["t"] for r in rows if r["p"] == part]
+        assert ts == sorted(ts)
