@@ -26,8 +26,8 @@ SCALE_CONF = {
     # Start with many shuffle partitions; adaptive execution merges small ones.
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Higher-order functions over rate maps and sort-based aggregates spill
-    # rather than fail when a task's share grows.
+    # Object aggregates (quantile sketches, collected lists of a fold chunk)
+    # keep more groups per task in a hash map before falling back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
