@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state.
+"""Expected results, as SQL, of jobs whose result plain SQL can state.
 
 Each statement reads the landed tables as views under their own names
 (``rate_documents``, ``scalar_messages`` ...) and is written for DuckDB, an
@@ -14,7 +14,7 @@ import os
 _FOLDER = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 #: Job name to the file holding the SQL that states its result.
-REFERENCE_FILES = {
+EXPECTED_FILES = {
     "read_rate_topic": "topic_messages.sql",
     "drop_tombstones": "topic_messages_without_tombstones.sql",
     "response_error_report": "hourly_poll_outcomes.sql",
@@ -41,12 +41,12 @@ REFERENCE_FILES = {
 }
 
 
-def reference_sql(job: str) -> str:
-    """The reference SQL of a job."""
-    with open(os.path.join(_FOLDER, REFERENCE_FILES[job]), encoding="utf-8") as f:
+def expected_sql(job: str) -> str:
+    """The SQL stating the result of a job."""
+    with open(os.path.join(_FOLDER, EXPECTED_FILES[job]), encoding="utf-8") as f:
         return f.read()
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every job that has reference SQL, with its statement."""
-    return {job: reference_sql(job) for job in REFERENCE_FILES}
+def all_expected_sql() -> dict[str, str]:
+    """Every job that has expected SQL, with its statement."""
+    return {job: expected_sql(job) for job in EXPECTED_FILES}
