@@ -214,3 +214,24 @@ def compact_documents(scanned: DataFrame) -> DataFrame:
         F.map_from_entries("_rates_key").alias("rates"),
         "n_sources",
     )
+
+
+def daily_candles(valid: DataFrame) -> DataFrame:
+    """Per currency, symbol and UTC day of the tick time: the opening rate
+    (earliest tick, ties to the earlier arrival), the highest and lowest
+    rate, the closing rate (latest tick, ties to the later arrival) and the
+    number of ticks. Every part merges map-side, so a hot currency's day is
+    never gathered in one task."""
+    points = valid.select(
+        "currency", "timestamp", *ARRIVAL,
+        utc_day(F.col("timestamp")).alias("day"),
+        F.explode("rates").alias("symbol", "rate"),
+    )
+    order = F.struct(F.col("timestamp"), *[F.col(c) for c in ARRIVAL])
+    return points.groupBy("currency", "symbol", "day").agg(
+        F.min_by("rate", order).alias("open"),
+        F.max("rate").alias("high"),
+        F.min("rate").alias("low"),
+        F.max_by("rate", order).alias("close"),
+        F.count(F.lit(1)).alias("n_ticks"),
+    )

@@ -18,6 +18,7 @@ EXPECTED_FILES = {
     "read_rate_topic": "topic_messages.sql",
     "drop_tombstones": "topic_messages_without_tombstones.sql",
     "response_error_report": "hourly_poll_outcomes.sql",
+    "index_day_counts": "index_day_counts.sql",
     "explode_rate_points": "document_points.sql",
     "bucket_rate_sums": "bucket_rate_sums.sql",
     "bucket_rate_medians": "bucket_rate_medians.sql",

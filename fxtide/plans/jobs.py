@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fxtide.functions.maps import restrict_symbols
 from fxtide.functions.text import MEASUREMENT, line_protocol, summary_text, tick_text
-from fxtide.functions.times import iso_instant
+from fxtide.functions.times import iso_instant, parse_iso_instant, utc_day
 from fxtide.operators import fold as folds
 from fxtide.operators.ordered import key_by
 from fxtide.operators import points, reports, series, ticks
@@ -214,6 +214,12 @@ def missing_bucket_report(spark: SparkSession, data_dir: str, width_ms: int = 30
     return reports.gaps(valid_rate_ticks(spark, data_dir), width_ms)
 
 
+def daily_rate_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low and close rate per currency and symbol from the
+    valid ticks of the rates topic."""
+    return reports.daily_candles(valid_rate_ticks(spark, data_dir))
+
+
 def invalid_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts and shares of rejected rates-topic messages by reason."""
     msgs = read_landed_topic(spark, data_dir, RATE_TOPIC)
@@ -439,6 +445,19 @@ def rate_dashboard(spark: SparkSession, data_dir: str, start_ms: int | None = No
     return series.panels(docs, "t_ms", width_ms, "doc_count")
 
 
+def index_day_counts(spark: SparkSession, data_dir: str, prefix: str = series.INDEX_PREFIX) -> DataFrame:
+    """Documents per search index and UTC day of their time, for every
+    exported index, with whether the dashboard's index pattern matches it;
+    documents with an unreadable time count under a null day."""
+    docs = read_table(spark, data_dir, DOCUMENTS).select(
+        "index_name",
+        utc_day(F.unix_millis(parse_iso_instant(F.col("timestamp")))).alias("day"),
+    )
+    return docs.groupBy("index_name", "day").agg(F.count(F.lit(1)).alias("n_docs")).withColumn(
+        "matched", F.col("index_name").startswith(prefix)
+    ).select("index_name", "day", "matched", "n_docs")
+
+
 def duplicate_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search documents indexed more than once under different ids."""
     return reports.duplicate_documents(scan_rate_indexes(spark, data_dir))

@@ -239,3 +239,20 @@ def test_symbol_window_fold_matches_plain_python(spark, small_dir):
         g.sort()
         assert close(got[k]["rate"], brute.fold([x for _, x, _ in g]), 1e-12)
         assert got[k]["n_ticks"] == len(g) and got[k]["timestamp"] == max(t for _, _, t in g)
+
+
+def test_daily_candles_match_plain_python(spark, data_dir):
+    import datetime
+
+    groups = {}
+    for t in brute.valid_ticks(data_dir):
+        day = datetime.datetime.fromtimestamp(t["timestamp"] / 1000, tz=datetime.timezone.utc).date()
+        for s, x in t["rates"].items():
+            groups.setdefault((t["currency"], s, day), []).append(((t["timestamp"], *brute.arrival(t)), x))
+    got = keyed(jobs.daily_rate_candles(spark, data_dir), ["currency", "symbol", "day"])
+    assert set(got) == set(groups)
+    for k, pts in groups.items():
+        pts.sort(key=lambda p: p[0])
+        xs = [x for _, x in pts]
+        g = got[k]
+        assert (g["open"], g["close"], g["high"], g["low"], g["n_ticks"]) == (xs[0], xs[-1], max(xs), min(xs), len(xs))
