@@ -31,6 +31,7 @@ class Refuse:
 
 
 def test_timeseries_writes_are_batched_with_ms_precision(spark, scratch):
+    # Store address, organisation, bucket and token are made up for the test.
     df = spark.createDataFrame([(f"m,currency=A x={i} {i}",) for i in range(25)] + [(None,)], "line string")
     folder = scratch + "/ts"
     write_lines(df.coalesce(1), "http://store", "org", "bucket", "made-up-token", 10, FolderTransport(folder))
