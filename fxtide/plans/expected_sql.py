@@ -19,6 +19,15 @@ EXPECTED_FILES = {
     "drop_tombstones": "topic_messages_without_tombstones.sql",
     "response_error_report": "hourly_poll_outcomes.sql",
     "index_day_counts": "index_day_counts.sql",
+    "validate_ticks": "checked_ticks.sql",
+    "currency_bucket_counts": "valid_tick_hour_counts.sql",
+    "symbol_coverage": "symbol_shares.sql",
+    "latest_rates_snapshot": "latest_symbol_rates.sql",
+    "missing_bucket_report": "five_minute_gaps.sql",
+    "currency_arrival_order": "arrival_ranks.sql",
+    "invalid_tick_report": "daily_rejections.sql",
+    "symbol_window_fold": "symbol_window_folds.sql",
+    "rate_dashboard_from_messages": "tick_dashboard_panels.sql",
     "explode_rate_points": "document_points.sql",
     "bucket_rate_sums": "bucket_rate_sums.sql",
     "bucket_rate_medians": "bucket_rate_medians.sql",
