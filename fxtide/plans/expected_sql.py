@@ -28,6 +28,13 @@ EXPECTED_FILES = {
     "invalid_tick_report": "daily_rejections.sql",
     "symbol_window_fold": "symbol_window_folds.sql",
     "rate_dashboard_from_messages": "tick_dashboard_panels.sql",
+    "iso_tick_times": "tick_iso_times.sql",
+    "ticks_in_time_range": "valid_ticks_all_times.sql",
+    "numeric_tick_rates": "numeric_rates.sql",
+    "quarantine_bad_messages": "quarantined_messages.sql",
+    "dedupe_replayed_ticks": "first_of_resends.sql",
+    "scan_rate_indexes": "indexed_documents.sql",
+    "auto_interval_width": "document_auto_width.sql",
     "explode_rate_points": "document_points.sql",
     "bucket_rate_sums": "bucket_rate_sums.sql",
     "bucket_rate_medians": "bucket_rate_medians.sql",
