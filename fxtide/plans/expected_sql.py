@@ -35,6 +35,9 @@ EXPECTED_FILES = {
     "dedupe_replayed_ticks": "first_of_resends.sql",
     "scan_rate_indexes": "indexed_documents.sql",
     "auto_interval_width": "document_auto_width.sql",
+    "streaming_bucket_aggregates": "minute_bucket_stats.sql",
+    "running_pairwise_average": "running_folds.sql",
+    "daily_rate_candles": "daily_candles.sql",
     "explode_rate_points": "document_points.sql",
     "bucket_rate_sums": "bucket_rate_sums.sql",
     "bucket_rate_medians": "bucket_rate_medians.sql",
