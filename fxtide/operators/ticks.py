@@ -66,7 +66,7 @@ def decode_ticks(messages: DataFrame, keep_value: bool = False) -> DataFrame:
         last_value_wins(F.col("_d")["rates"]).alias("rates"),
         F.col("_d")["timestamp"].alias("timestamp"),
         F.col("_d")["error"].alias("error"),
-    ))
+    ), ["currency", "rates", "timestamp", "error"])
 
 
 def uppercase_currency(ticks: DataFrame) -> DataFrame:
@@ -209,5 +209,5 @@ def decode_scalar_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("_d")["timestamp"].alias("timestamp"),
         F.col("_d")["error"].alias("error"),
     )
-    decoded = computed_once(decoded)
+    decoded = computed_once(decoded, ["currency", "rate", "timestamp", "error"])
     return distinct_messages(decoded, TICK_POSITION) if dedupe else decoded
