@@ -252,3 +252,30 @@ def test_key_by_keeps_each_key_in_one_ordered_partition(spark):
     for part in {r["p"] for r in rows}:
         ts = [r["t"] for r in rows if r["p"] == part]
         assert ts == sorted(ts)
+
+
+def test_window_stream_drops_ticks_of_closed_windows_only(spark, scratch):
+    # Made-up scalar ticks, one file per micro-batch. The last file brings a
+    # tick for a window that already closed (dropped) and a tick older than
+    # the watermark whose window is still open (kept).
+    from helpers import messages
+
+    base = 1_709_251_200_000
+    files = [
+        [(1.0, base + 1_000)],
+        [(2.0, base + 400_000)],
+        [(3.0, base + 1_000_000)],
+        [(5.0, base + 100_000), (7.0, base + 920_000)],
+    ]
+    folder = scratch + "/late"
+    offset = 0
+    for i, rows in enumerate(files):
+        payloads = [f'{{"currency": "EUR", "rate": {x}, "timestamp": {t}}}' for x, t in rows]
+        df = messages(spark, payloads, topic="fx_scalar_ticks", start_ms=base + 2_000_000 + 60_000 * i)
+        df.withColumn("offset", df["offset"] + offset).coalesce(1).write.mode("append").parquet(
+            folder + "/scalar_messages.parquet")
+        offset += len(rows)
+    root = scratch + "/late-run"
+    streams._window_summary_run(spark, folder, root, "1 minute", max_files_per_trigger=1)
+    got = {r["window_start_ms"] - base: (r["rate"], r["n_ticks"]) for r in streams._summaries_at_end(spark, root).collect()}
+    assert got == {0: (1.0, 1), 300_000: (2.0, 1), 900_000: (5.0, 2)}
