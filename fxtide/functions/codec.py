@@ -48,16 +48,18 @@ def _single_value(text: Column) -> Column:
 
 def is_one_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object: it parsed without a
-    corrupt record, starts with an opening brace and ends with a closing one.
-    The reader stops after the first object, so text where a closing brace
-    is followed by another opening one (``{}{}``) is also checked to hold a
-    single value; that second parse runs only for such text."""
+    corrupt record, starts with an opening brace and ends with a closing one
+    (white space around aside). The reader stops after the first object, so
+    text where a closing brace is followed by another opening one (``{}{}``)
+    is also checked to hold a single value; that second parse runs only for
+    such text."""
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
     suspect = text.rlike(r"\}[ \t\r\n,]*\{")
     return (
         parsed.isNotNull()
         & parsed["_corrupt"].isNull()
-        & text.rlike(r"^[ \t\r\n]*\{")
-        & text.rlike(r"\}[ \t\r\n]*$")
+        & trimmed.startswith("{")
+        & trimmed.endswith("}")
         & F.when(suspect, _single_value(text)).otherwise(F.lit(True))
     )
 
