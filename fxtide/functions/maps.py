@@ -57,10 +57,17 @@ def numeric_values(m: Column) -> Column:
 
 
 def has_bad_number(m: Column) -> Column:
-    """True when some value of a numeric map is null, NaN or infinite."""
-    return F.exists(
-        F.map_values(m),
-        lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))),
+    """True when some value of a numeric map is null, NaN or infinite.
+
+    Built from array functions rather than a lambda: Spark orders NaN above
+    every number, so the largest value is NaN or +inf when any is, the
+    smallest is -inf when any is, and dropping nulls shortens the array when
+    any is null."""
+    values = F.map_values(m)
+    top, bottom = F.array_max(values), F.array_min(values)
+    return (
+        (F.size(F.array_compact(values)) < F.size(values))
+        | F.coalesce(F.isnan(top) | (top == F.lit(float("inf"))) | (bottom == F.lit(float("-inf"))), F.lit(False))
     )
 
 
