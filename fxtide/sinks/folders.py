@@ -1,9 +1,10 @@
 """Where jobs write when no location is given.
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``,
-which is shared by all executors. Only when that setting is absent, as in a
-local test session, a scratch folder is made and set as the checkpoint
-folder.
+which is shared by all executors. Only when that setting is absent is one
+chosen and set: a scratch folder for a local session (as in tests), else a
+folder under the session's warehouse directory, which a cluster keeps on
+shared storage.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="fxtide-")
+        if spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="fxtide-")
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{warehouse}/fxtide-checkpoints/{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
