@@ -7,4 +7,4 @@ Every operator is a plain ``DataFrame -> DataFrame`` function that works on
 batch and streaming DataFrames alike where Spark allows it.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "sinks"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "sinks", "session"]

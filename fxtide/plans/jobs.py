@@ -29,6 +29,7 @@ from fxtide.sources.topic import (
     distinct_messages,
     drop_tombstones,
     from_position,
+    read_kafka_topic,
     read_landed_topic,
 )
 
@@ -46,8 +47,14 @@ WATCHED_SYMBOLS = ("BTC", "ETH", "LTC")
 
 
 def read_rate_topic(spark: SparkSession, data_dir: str,
-                    start: str | Mapping[int, int] = "earliest") -> DataFrame:
-    """The rates topic from a start position, each message once."""
+                    start: str | Mapping[int, int] = "earliest", servers: str | None = None,
+                    topic: str = "fx_ticks") -> DataFrame:
+    """The rates topic from a start position, each message once: the landed
+    copy in ``data_dir``, or with ``servers`` the live topic read as a batch
+    from the start position to the latest offsets."""
+    if servers:
+        live = read_kafka_topic(spark, servers, topic, start, stream=False, options={"endingOffsets": "latest"})
+        return distinct_messages(live)
     return from_position(distinct_messages(read_landed_topic(spark, data_dir, RATE_TOPIC)), start)
 
 
