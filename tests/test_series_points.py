@@ -268,6 +268,11 @@ def test_exact_medians_band(spark):
             rows.append((g, float(rnd.choice([rnd.randint(0, 5), rnd.uniform(-1e6, 1e6)]))))
     rows.append((3, None))
     df = spark.createDataFrame(rows, "g int, v double").repartition(7)
-    got = {r["g"]: (r["m"], r["n"]) for r in exact_medians(df, ["g"], "v", "m", accuracy=50, count_out="n").collect()}
     want = {r["g"]: (r["m"], r["n"]) for r in df.groupBy("g").agg(F.median("v").alias("m"), F.count("v").alias("n")).collect()}
+    got = {r["g"]: (r["m"], r["n"]) for r in exact_medians(df, ["g"], "v", "m", accuracy=50, count_out="n").collect()}
     assert got == want
+    # A tiny band limit sends every group above the accuracy through the
+    # second narrowing step.
+    got2 = {r["g"]: (r["m"], r["n"]) for r in
+            exact_medians(df, ["g"], "v", "m", accuracy=50, count_out="n", band_limit=1).collect()}
+    assert got2 == want
