@@ -3,6 +3,7 @@
 import json
 
 import brute
+import pytest
 from conftest import close, keyed
 from helpers import messages
 from pyspark.sql import functions as F
@@ -219,3 +220,40 @@ def test_decode_needs_exactly_one_object(spark):
     ])
     got = [(r["error"], r["rates"]) for r in decode_ticks(msgs).orderBy("seq").collect()]
     assert got == [("decode", None), ("decode", None), (None, {"BTC": "}{"})]
+
+
+def test_valid_ticks_parse_each_payload_once(spark, small_dir, capsys):
+    # The validity filter must not be pushed into the decode, where the
+    # optimizer would substitute the parse into the filter condition.
+    from fxtide.operators.ticks import valid_ticks
+    from fxtide.sources.topic import read_landed_topic
+
+    df = valid_ticks(read_landed_topic(spark, small_dir, "rate_messages"))
+    df.explain(extended=True)
+    plan = capsys.readouterr().out
+    optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # One parse of the tick schema; the single-value check of suspect text
+    # is a separate, conditional parse.
+    assert optimized.count("from_json(StructField(currency") == 1
+
+
+def test_interval_text_in_milliseconds():
+    from fxtide.functions.times import interval_ms
+
+    assert interval_ms("1 minute") == 60_000
+    assert interval_ms("90 seconds") == 90_000
+    assert interval_ms("2 hours") == 7_200_000
+    with pytest.raises(ValueError):
+        interval_ms("3 fortnights")
+
+
+def test_scaled_builder_applies_settings():
+    from pyspark.sql import SparkSession
+
+    from fxtide.session import SCALE_CONF, scaled_builder
+
+    b = scaled_builder(SparkSession.builder, {"spark.sql.shuffle.partitions": "16"})
+    opts = b._options
+    assert opts["spark.sql.adaptive.enabled"] == "true"
+    assert opts["spark.sql.shuffle.partitions"] == "16"
+    assert set(SCALE_CONF) <= set(opts)
