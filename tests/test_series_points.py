@@ -276,3 +276,16 @@ def test_exact_medians_band(spark):
     got2 = {r["g"]: (r["m"], r["n"]) for r in
             exact_medians(df, ["g"], "v", "m", accuracy=50, count_out="n", band_limit=1).collect()}
     assert got2 == want
+
+
+def test_dashboard_plan_has_no_window_and_prunes_columns(spark, small_dir, capsys):
+    # Differences and moving averages join neighbouring buckets, so no
+    # window operator orders a whole series; the scan reads three columns.
+    df = jobs.rate_dashboard(spark, small_dir)
+    df.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    physical = plan.split("\n\n")[0]
+    assert " Window " not in physical and "+- Window" not in physical
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and all(s == "ReadSchema: struct<index_name:string,rates:map<string,double>,timestamp:string>"
+                           for s in schemas)
