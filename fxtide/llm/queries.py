@@ -5,10 +5,10 @@ Every function takes (spark, folder) and returns its whole result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtide.llm import chunk_codec, packing, shingle_join
+from fxtide.llm import chunk_codec, packing, quality, shingle_join, toxicity
 from fxtide.llm.common import table
 from fxtide.llm.encoding import vocabulary_path
 
@@ -26,3 +26,27 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in classes that share at least 85 % of their four-word runs."""
     return shingle_join.similar_texts(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _judged(scores: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), *more)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents; a third of the labels is held out for measuring them."""
+    held_out = _fold(3) == 1
+    labels = table(spark, folder, "labels").where(~held_out)
+    return _judged(quality.score_quality(table(spark, folder, "documents"), labels), held_out)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents; a fifth of the labels is held out for measuring them."""
+    held_out = _fold(5) == 0
+    labels = table(spark, folder, "labels").where(~held_out)
+    return _judged(toxicity.score_toxicity(table(spark, folder, "documents"), labels), held_out, "evidence")
