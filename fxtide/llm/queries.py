@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtide.llm import chunk_codec, packing, quality, shingle_join, toxicity
+from fxtide.llm import chunk_codec, packing, quality, secret_scan, shingle_join, toxicity
+from fxtide.llm import personal_data as personal_data_scan
 from fxtide.llm.common import table
 from fxtide.llm.encoding import vocabulary_path
 
@@ -50,3 +51,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(5) == 0
     labels = table(spark, folder, "labels").where(~held_out)
     return _judged(toxicity.score_toxicity(table(spark, folder, "documents"), labels), held_out, "evidence")
+
+
+def _span_counts(kinds: tuple[str, ...]) -> list[Column]:
+    return [F.regexp_count("base", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in kinds]
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    found = personal_data_scan.find_personal_data(table(spark, folder, "documents"))
+    return found.select("doc_id", *_span_counts(personal_data_scan.KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of secrets in every document; a source is an owner, and each
+    language of a source one of its repositories."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"), F.concat_ws("/", "source", "lang"), F.col("source"))
+    return found.select("doc_id", *_span_counts(("assign", "access", "hex")), F.sha2("base", 256).alias("base_sha256"),
+                        "spans", "live")
