@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtide.llm import chunk_codec, packing, quality, secret_scan, shingle_join, toxicity
+from fxtide.llm import (
+    chunk_codec,
+    packing,
+    quality,
+    secret_scan,
+    shingle_join,
+    top_scores,
+    toxicity,
+    vector_copies,
+)
 from fxtide.llm import personal_data as personal_data_scan
 from fxtide.llm.common import table
 from fxtide.llm.encoding import vocabulary_path
@@ -69,3 +78,14 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.find_secrets(table(spark, folder, "documents"), F.concat_ws("/", "source", "lang"), F.col("source"))
     return found.select("doc_id", *_span_counts(("assign", "access", "hex")), F.sha2("base", 256).alias("base_sha256"),
                         "spans", "live")
+
+
+def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in classes of vectors with equal labels and a cosine of at least 0.98."""
+    found = vector_copies.near_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-scoring vectors for every hundredth embedding."""
+    return top_scores.top_scores(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
