@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fxtide.llm import (
     chunk_codec,
+    license_scan,
     packing,
     quality,
     secret_scan,
@@ -89,3 +90,12 @@ def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-scoring vectors for every hundredth embedding."""
     return top_scores.top_scores(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of every document. A source is the top directory and each
+    language a directory in it; short texts that mostly are a notice serve as
+    their directory's licence files."""
+    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), F.col("doc_id"))
+    found = license_scan.scan_licenses(table(spark, folder, "documents").select(path.alias("path"), "text"))
+    return found.select(F.regexp_extract("path", "([^/]*)$", 1).cast("long").alias("doc_id"), "license", "score", "found_in")
