@@ -27,6 +27,8 @@ from fxtide.llm.components import connected_components
 #: Buckets (powers of two) of the tables of n-gram frequencies and of compared texts.
 FREQUENCY_BITS = 20
 COMPARED_BITS = 23
+#: Buckets (a power of two) of the outline by which unlike sets are told apart early.
+OUTLINE = 256
 
 _BYTE = splitmix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
@@ -103,9 +105,35 @@ def similar_in_trie(probe: np.ndarray, sets: list[np.ndarray], percent: int, ste
     return found
 
 
-def _compare(pairs: DataFrame, docs: DataFrame, words: int, level, percent: int) -> DataFrame:
+def outline(ordered: np.ndarray) -> bytes:
+    """How many elements of a set fall into each of :data:`OUTLINE` buckets.
+    Sets differ by at least as many elements as their outlines do."""
+    at = (ordered & np.uint64(OUTLINE - 1)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=OUTLINE), 255).astype(np.uint8).tobytes()
+
+
+def _near_outlines(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose outlines leave room for enough overlap."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for k in range(0, len(batch), 1000):
+                part = batch.slice(k, 1000)
+                a, b = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint8).reshape(-1, OUTLINE).astype(np.int16)
+                        for c in ("a_outline", "b_outline"))
+                both = part["a_n"].to_numpy() + part["b_n"].to_numpy()
+                keep.append(np.abs(a - b).sum(1) <= both - 2 * -(-percent * both // (100 + percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(keep) if keep else [], pa.bool_()))
+
+    for side in "ab":
+        pairs = pairs.join(outlines.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_n"),
+                                           F.col("outline").alias(f"{side}_outline")), side)
+    return pairs.select("a", "b", "a_n", "b_n", "a_outline", "b_outline").mapInArrow(check, "a long, b long")
+
+
+def _compare(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, words: int, level, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough."""
-    pairs = durable(pairs)
+    pairs = durable(_near_outlines(pairs, outlines, percent))
 
     def ids(batch: pa.RecordBatch) -> np.ndarray:
         return splitmix(np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]).view(np.uint64))
@@ -156,44 +184,51 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
         return np.concatenate([np.zeros(0, np.uint64), *(shingles(t.as_buffer().to_pybytes(), words) for t in batch["text"])])
 
     counts = hashed_counts(docs, hashes, FREQUENCY_BITS)
-    usual = max(1.0, float(counts.mean()))
-    level = spark.sparkContext.broadcast(np.maximum(0, 2 * np.log2(np.maximum(counts, 1) / usual)).astype(np.uint8))
+    # Rare n-grams fill all buckets about equally; what exceeds that by far belongs to a frequent one.
+    usual = max(1.0, float(np.median(counts)))
+    excess = np.maximum(0, (counts - usual) / np.sqrt(usual) - 2)
+    level = spark.sparkContext.broadcast((4 * np.log2(1 + excess)).astype(np.uint8))
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, firsts = [], [], []
+            sizes, prints, firsts, outlines = [], [], [], []
             for t in batch["text"]:
                 s = ordered_set(shingles(t.as_buffer().to_pybytes(), words), level.value)
                 sizes.append(len(s))
                 prints.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                outlines.append(outline(s))
                 firsts.append(s[:len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) if len(s) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "print", "first"])
+                 pa.array(outlines, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "print", "outline", "first"])
 
-    sets = durable(docs.mapInArrow(heads, "doc_id long, n_shingles long, print binary, first array<long>"))
+    sets = durable(docs.mapInArrow(heads, "doc_id long, n_shingles long, print binary, outline binary, first array<long>"))
     equal = sets.where(F.col("print").isNotNull()).groupBy("print").agg(F.min("doc_id").alias("same_as"))
-    named = durable(sets.drop("first").join(equal, "print", "left").drop("print"))
+    named = durable(sets.drop("first", "outline").join(equal, "print", "left").drop("print"))
+    outlines = sets.select("doc_id", "n_shingles", "outline").dropDuplicates(["doc_id"])
     rows = (sets.join(named.where(F.col("doc_id") == F.col("same_as")).select("doc_id").distinct(), "doc_id", "left_semi")
-            .select("doc_id", F.col("n_shingles").alias("n"), F.explode("first").alias("gram")))
+            .select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "gram")))
     groups = rows.groupBy("gram").agg(F.min(F.struct("n", "doc_id")).alias("pivot"), F.count("*").alias("k")).where("k > 1")
     shared = durable(rows.join(groups.select("gram", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n").alias("pivot_n")),
                                "gram"))
     fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     star = (shared.withColumnRenamed("pivot_n", "m").where(fits & (F.col("doc_id") != F.col("pivot")))
             .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = durable(_compare(star, docs, words, level, percent))
+    links = durable(_compare(star, outlines, docs, words, level, percent))
     roots = connected_components(links)
 
     member = (shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("gram", "doc_id", "n", F.coalesce("root", "doc_id").alias("root")))
+              .select("gram", "doc_id", "n", "at", F.coalesce("root", "doc_id").alias("root")))
     mixed = member.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     member = durable(member.join(mixed.select("gram", "low"), "gram"))
     others = member.where(F.col("root") != F.col("low")).select("gram", F.col("doc_id").alias("b"), F.col("n").alias("m"),
-                                                               F.col("root").alias("other"))
-    rest = (member.join(others, "gram").where((F.col("root") < F.col("other")) & fits)
+                                                               F.col("at").alias("b_at"), F.col("root").alias("other"))
+    # At the first n-gram that two sets share, all of the overlap is still to come. A pair that passes there needs no other.
+    room = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("b_at")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    rest = (member.join(others, "gram").where((F.col("root") < F.col("other")) & fits & room)
             .select(F.col("doc_id").alias("a"), "b").distinct().join(star, ["a", "b"], "left_anti"))
-    more = _compare(rest, docs, words, level, percent)
+    more = _compare(rest, outlines, docs, words, level, percent)
     roots = connected_components(links.union(more))
     return (named.join(roots.withColumnRenamed("node", "same_as"), "same_as", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "same_as", "doc_id").alias("component_id")))
