@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,6 +79,15 @@ def _digest(piece: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little", signed=True)
 
 
+def _short(ids: bytes) -> np.ndarray:
+    """Token ids in two bytes each."""
+    return np.frombuffer(ids, "<u4").astype("<u2")
+
+
+def _packed(ids: np.ndarray) -> bytes:
+    return zlib.compress(ids.tobytes(), 1)
+
+
 def _unsigned(keys: list[int]) -> np.ndarray:
     return np.array(keys, np.int64).astype(np.uint64)
 
@@ -115,18 +125,18 @@ def encode_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
             found = {}
             for t in batch["text"]:
                 data = t.as_buffer().to_pybytes()
-                found.update((k, data[a:b]) for a, b, k in shared(data))
+                found.update((k, zlib.compress(data[a:b], 1)) for a, b, k in shared(data))
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
                                              names=["chunk", "data"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(vocabulary).ids
         for batch in batches:
-            out = [np.frombuffer(ids(d.as_py().decode()), "<u4").astype("<u2").tobytes() for d in batch["data"]]
-            yield pa.RecordBatch.from_arrays([batch["chunk"], pa.array(out, pa.binary())], names=["chunk", "chunk_ids"])
+            out = [_packed(_short(ids(zlib.decompress(d.as_py()).decode()))) for d in batch["data"]]
+            yield pa.RecordBatch.from_arrays([batch["chunk"], pa.array(out, pa.binary())], names=["chunk", "ids"])
 
     chunks = durable(docs.mapInArrow(texts, "chunk long, data binary").groupBy("chunk").agg(F.min("data").alias("data"))
-                     .mapInArrow(encode, "chunk long, chunk_ids binary"))
+                     .mapInArrow(encode, "chunk long, ids binary"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A text without repeated chunks ends here as one finished row.
@@ -141,27 +151,29 @@ def encode_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
                 row += 1
                 data, at = t.as_buffer().to_pybytes(), 0
                 for n, (a, b, key) in enumerate([*shared(data), (len(data), len(data), None)]):
-                    own = np.frombuffer(ids(data[at:a].decode()), "<u4").astype("<u2")
+                    own = _short(ids(data[at:a].decode()))
                     whole = key is None and not n
-                    for column, v in zip(out, (row, doc_id, n, None if whole else own.tobytes(), key,
+                    for column, v in zip(out, (row, doc_id, n, None if whole else _packed(own), key,
                                                *(digests(own) if whole else (None, None, None)))):
                         column.append(v)
                     at = b
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, _PARTS.values())], names=list(_PARTS))
 
     parts = durable(docs.mapInArrow(split, "row long, doc_id long, part int, own_ids binary, chunk long, " + _RESULT))
-    joined = (parts.where(F.col("n_tokens").isNull()).select("row", "doc_id", "part", "own_ids", "chunk")
-              .join(chunks, "chunk", "left").groupBy("row", "doc_id")
-              .agg(F.sort_array(F.collect_list(F.struct("part", "own_ids", "chunk_ids"))).alias("parts"))
-              .select("doc_id", F.transform("parts", lambda p: p["own_ids"]).alias("own"),
-                      F.transform("parts", lambda p: p["chunk_ids"]).alias("shared")))
+    open_parts = parts.where(F.col("n_tokens").isNull())
+    # A chunk follows the text of its part; ids of a document's own text need no join.
+    own = open_parts.select("row", "doc_id", F.struct("part", F.lit(0).alias("then"), F.col("own_ids").alias("ids")).alias("p"))
+    reused = (open_parts.where(F.col("chunk").isNotNull()).select("row", "doc_id", "part", "chunk").join(chunks, "chunk")
+              .select("row", "doc_id", F.struct("part", F.lit(1).alias("then"), "ids").alias("p")))
+    joined = (own.union(reused).groupBy("row", "doc_id").agg(F.sort_array(F.collect_list("p")).alias("parts"))
+              .select("doc_id", F.transform("parts", lambda p: p["ids"]).alias("parts")))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = _digests(vocabulary)
         for batch in batches:
             done = []
-            for own, chunk in zip(batch["own"], batch["shared"]):
-                data = b"".join(x for pair in zip(own.as_py(), chunk.as_py()) for x in pair if x)
+            for ids in batch["parts"]:
+                data = b"".join(map(zlib.decompress, ids.as_py()))
                 done.append(digests(np.frombuffer(data, "<u2")))
             columns = list(zip(*done)) or [[], [], []]
             yield pa.RecordBatch.from_arrays(
