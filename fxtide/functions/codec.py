@@ -46,28 +46,41 @@ def _single_value(text: Column) -> Column:
     return F.coalesce(F.size(items) == 1, F.lit(False))
 
 
-def is_one_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object: it parsed without a
-    corrupt record, starts with an opening brace and ends with a closing one
-    (white space around aside). The reader stops after the first object, so
-    text where a closing brace is followed by another opening one (``{}{}``)
-    is also checked to hold a single value; that second parse runs only for
-    such text."""
+def _braces(text: Column, brace: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(brace), F.lit("")))
+
+
+def nothing_after(text: Column) -> Column:
+    """True when nothing follows the JSON object that ``text`` starts with,
+    and the text is valid UTF-8. Readers stop after the first object, so the
+    rest needs a check of its own. A tick has one object, or one inside
+    another after a colon; where braces are balanced in that way, nothing can
+    follow. Only other texts are parsed a second time."""
+    opened = _braces(text, "{")
+    usual = (
+        (opened == _braces(text, "}"))
+        & ((opened == 1) | (opened == 2) & text.rlike(r'"[ \t\r\n]*:[ \t\r\n]*\{'))
+        & ~text.rlike(r"\}[ \t\r\n,]*\{")
+    )
     trimmed = F.trim(text, F.lit(" \t\r\n"))
-    suspect = text.rlike(r"\}[ \t\r\n,]*\{")
     return (
-        parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.when(suspect, _single_value(text)).otherwise(F.lit(True))
+        trimmed.startswith("{") & trimmed.endswith("}") & F.is_valid_utf8(text)
+        & F.when(usual, F.lit(True)).otherwise(_single_value(text))
     )
 
 
+def is_one_object(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is exactly one JSON object: it parsed without a
+    corrupt record and nothing follows the object."""
+    return parsed.isNotNull() & parsed["_corrupt"].isNull() & nothing_after(text)
+
+
 def coerce_epoch(text: Column) -> Column:
     """A timestamp field as an integer: numeric text or a fractional number is
     truncated toward zero; null, missing or non-numeric gives 0."""
+    whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$", 1)  # a cast to decimal would round the fraction
     return F.coalesce(
+        whole.try_cast("bigint"),
         text.try_cast("decimal(38,6)").try_cast("bigint"),
         F.lit(0).cast("bigint"),
     )
@@ -155,7 +168,7 @@ def decode_scalar(value: Column) -> Column:
     is_object = (
         v.isNotNull()
         & F.schema_of_variant(v).startswith("OBJECT")
-        & text.rlike(r"\}[ \t\r\n]*$")
+        & nothing_after(text)
     )
     cur_t = _json_type(v, "$.currency")
     rate_t = _json_type(v, "$.rate")

@@ -13,6 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Text that is a number. Spark's own cast also takes Java forms such as ``1.5d`` or ``0x1p3``.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:nan|inf|infinity)$"
+
+
+def number(text: Column) -> Column:
+    """``text`` as a double; null when it is no number."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def last_value_wins(m: Column) -> Column:
     """Collapse repeated keys: one entry per key, at its first position, with
     the value of its last occurrence. Maps without repeats pass unchanged."""
@@ -53,7 +62,7 @@ def numeric_values(m: Column) -> Column:
     """Read each value of a symbol-to-text map as a double (null when it does
     not parse). White space around the text is ignored; exponent and negative
     text are accepted."""
-    return F.transform_values(m, lambda k, v: F.trim(v).try_cast("double"))
+    return F.transform_values(m, lambda k, v: number(F.trim(v)))
 
 
 def has_bad_number(m: Column) -> Column:

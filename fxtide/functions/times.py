@@ -27,7 +27,7 @@ def floor_to(ms: Column, width_ms: int | Column) -> Column:
 def utc_day(ms: Column) -> Column:
     """The UTC calendar date of an epoch-millisecond instant."""
     days = (ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def iso_instant(ms: Column) -> Column:
@@ -35,10 +35,11 @@ def iso_instant(ms: Column) -> Column:
 
     Three fraction digits are printed, except that whole seconds print none:
     ``1704067200000`` gives ``2024-01-01T00:00:00Z`` and ``1704067200120``
-    gives ``2024-01-01T00:00:00.120Z``.
+    gives ``2024-01-01T00:00:00.120Z``. An instant beyond the range of dates
+    (millions of years away) gives null.
     """
     tod = F.pmod(ms, F.lit(MS_PER_DAY))
-    day = F.date_from_unix_date(((ms - tod) / F.lit(MS_PER_DAY)).cast("int"))
+    day = F.date_from_unix_date(((ms - tod) / F.lit(MS_PER_DAY)).try_cast("int"))
     hh = (tod / 3_600_000).cast("int")
     mm = F.pmod((tod / 60_000).cast("int"), F.lit(60))
     ss = F.pmod((tod / 1000).cast("int"), F.lit(60))
@@ -55,17 +56,13 @@ def parse_iso_instant(text: Column) -> Column:
     The offset is always written in the text, so the session time zone does
     not change the instant.
     """
+    form = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d+))?(Z|[+-]\d\d(?::?\d\d)?)$"
     t = F.trim(text)
-    patterns = [
-        "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "yyyy-MM-dd'T'HH:mm:ss.SSSSSXXX",
-        "yyyy-MM-dd'T'HH:mm:ss.SSSSXXX",
-        "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-        "yyyy-MM-dd'T'HH:mm:ss.SSXXX",
-        "yyyy-MM-dd'T'HH:mm:ss.SXXX",
-        "yyyy-MM-dd'T'HH:mm:ssXXX",
-    ]
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in patterns])
+    fraction = F.rpad(F.regexp_extract(t, form, 2), 6, "0")  # cuts after microseconds
+    zone = F.replace(F.regexp_extract(t, form, 3), F.lit(":"), F.lit(""))
+    offset = F.when(zone == "Z", "+0000").otherwise(F.rpad(zone, 5, "0"))
+    return F.try_to_timestamp(F.concat(F.regexp_extract(t, form, 1), F.lit("."), fraction, offset),
+                              F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxx"))
 
 
 _UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}

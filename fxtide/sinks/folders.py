@@ -27,8 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         else:
             warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
             root = f"{warehouse}/fxtide-checkpoints/{uuid.uuid4().hex[:12]}"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

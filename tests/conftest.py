@@ -56,22 +56,3 @@ def data_dir(request) -> str:
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="fxtide-case-")
-
-
-def keyed(df, key):
-    """Collect a DataFrame into {key tuple: row dict}, failing on repeated keys."""
-    out = {}
-    for r in df.collect():
-        d = r.asDict(recursive=True)
-        k = tuple(d[c] for c in key)
-        assert k not in out, f"key {k} twice"
-        out[k] = d
-    return out
-
-
-def close(a, b, rel=1e-9):
-    if a is None or b is None:
-        return a is None and b is None
-    if a != a and b != b:
-        return True
-    return abs(a - b) <= rel * max(abs(a), abs(b), 1e-300)

@@ -5,7 +5,7 @@ import json
 from collections import defaultdict
 
 import brute
-from conftest import close, keyed
+from helpers import close, keyed
 from pyspark.sql import functions as F
 
 from fxtide.operators import series

@@ -5,7 +5,7 @@ import os
 
 import brute
 import pytest
-from conftest import close, keyed
+from helpers import close, keyed
 from pyspark.sql import functions as F
 
 from fxtide.plans import jobs, streams

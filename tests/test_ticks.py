@@ -4,7 +4,7 @@ import json
 
 import brute
 import pytest
-from conftest import close, keyed
+from helpers import close, keyed
 from helpers import messages
 from pyspark.sql import functions as F
 

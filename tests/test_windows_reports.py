@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import brute
 import pytest
-from conftest import close, keyed
+from helpers import close, keyed
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
