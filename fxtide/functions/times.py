@@ -46,7 +46,7 @@ def iso_instant(ms: Column) -> Column:
     frac = F.pmod(tod, F.lit(1000)).cast("int")
     head = F.format_string("%sT%02d:%02d:%02d", day.cast("string"), hh, mm, ss)
     tail = F.when(frac == 0, F.lit("Z")).otherwise(F.format_string(".%03dZ", frac))
-    return F.when(ms.isNotNull(), F.concat(head, tail))
+    return F.when(day.isNotNull(), F.concat(head, tail))
 
 
 def parse_iso_instant(text: Column) -> Column:
