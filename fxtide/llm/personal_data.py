@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxtide.llm.common import durable, text_columns
-from fxtide.llm.spans import personal_spans, written
+from fxtide.llm.spans import covered, personal_spans, written
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -44,11 +44,11 @@ def _context(text: str, start: int) -> str | None:
 def _seen(text: str, base: list) -> list[dict]:
     """Seeds and other instances with their contexts."""
     seen = [(k, a, b) for k, a, b in base]
-    taken = sorted((a, b) for _, a, b in base)
     if any(c in text for c in "0123456789@"):
+        taken = covered(text, base)
         for m in _LOOSE.finditer(text):
             a, b = m.span()
-            if b - a >= 7 and not any(x < b and a < y for x, y in taken):
+            if b - a >= 7 and 1 not in taken[a:b]:
                 seen.append((None, a, b))
     return [{"kind": k, "start": a, "stop": b, "context": c, "instance": text[a:b][:200]}
             for k, a, b in seen if (c := _context(text, a))]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxtide.llm.common import durable
-from fxtide.llm.spans import secret_spans, written
+from fxtide.llm.spans import covered, secret_spans, written
 
 KINDS = ("assign", "access", "hex", "unnamed")
 #: From so many owners on, a secret counts as a copied example.
@@ -43,9 +43,9 @@ def looks_random(text: str) -> bool:
 
 def _candidates(text: str) -> tuple[str, list[dict]]:
     base = secret_spans(text)
-    taken = sorted((a, b) for _, a, b in base)
+    taken = covered(text, base)
     more = [("unnamed", *m.span()) for m in _UNNAMED.finditer(text)
-            if not any(x < m.end() and m.start() < y for x, y in taken) and looks_random(m[0])]
+            if 1 not in taken[m.start():m.end()] and looks_random(m[0])]
     seen = []
     for kind, a, b in base + more:
         secret = _VALUE.search(text[a:b])[0]

@@ -48,7 +48,7 @@ def personal_spans(text: str) -> list[Span]:
     """Mail addresses, IPv4 addresses, card numbers (Luhn) and phone numbers."""
     found = list(emails(text))
     found += (("ip", *m.span()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
+              if all(len(d := p.lstrip("0")) < 4 and int(d or 0) <= 255 for p in m[0].split(".")))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(d := _digits(m[0])) <= 19 and luhn(d):
             found.append(("card", *m.span()))
@@ -66,8 +66,15 @@ def secret_spans(text: str) -> list[Span]:
     return found
 
 
+def covered(text: str, spans: list[Span]) -> bytearray:
+    """One byte for each character of ``text``: 1 where a span lies."""
+    out = bytearray(len(text))
+    for _, a, b in spans:
+        out[a:b] = b"\1" * (b - a)
+    return out
+
+
 def written(spans: list[Span], kinds: tuple[str, ...]) -> str:
     """``kind:start:end`` by start, then by the order of ``kinds``, comma-joined."""
     order = {k: n for n, k in enumerate(kinds)}
     return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (s[1], order[s[0]], s[2])))
-
