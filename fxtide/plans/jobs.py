@@ -106,8 +106,8 @@ def valid_rate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.valid_ticks(read_landed_topic(spark, data_dir, RATE_TOPIC))
 
 
-def store_rate_ticks(spark: SparkSession, data_dir: str, measurement: str = MEASUREMENT) -> DataFrame:
-    """What the store job delivers for each valid tick: numeric rates, ISO
+def rows_to_store(spark: SparkSession, data_dir: str, measurement: str = MEASUREMENT) -> DataFrame:
+    """What the store job is to deliver for each valid tick: numeric rates, ISO
     time, deterministic document id and line-protocol point."""
     return ticks.store_rows(valid_rate_ticks(spark, data_dir), measurement).select(
         "src_partition", "seq", "currency", "rates", "timestamp", "iso_time", "doc_id", "line"

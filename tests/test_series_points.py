@@ -2,6 +2,7 @@
 lines and API responses."""
 
 import json
+import re
 from collections import defaultdict
 
 import brute
@@ -254,9 +255,9 @@ def test_response_cases(spark):
     assert [r["k"] for r in got] == [["BTC", "LTC"], [], []]
 
 
-def test_exact_medians_band(spark):
-    # Made-up groups: sizes around a small sketch accuracy so that large
-    # groups take the banded path, with ties, repeats and a null value.
+def test_exact_medians_equal_the_built_in(spark):
+    # Made-up groups: sizes around a small sketch accuracy, with ties, repeats,
+    # a null value and a group that holds one value only.
     import random
 
     from fxtide.operators.median import exact_medians
@@ -266,26 +267,24 @@ def test_exact_medians_band(spark):
     for g, n in enumerate([1, 2, 3, 7, 40, 41, 199, 200, 1000, 2001]):
         for _ in range(n):
             rows.append((g, float(rnd.choice([rnd.randint(0, 5), rnd.uniform(-1e6, 1e6)]))))
-    rows.append((3, None))
+    rows += [(3, None), *[(99, 1.5)] * 5000]
     df = spark.createDataFrame(rows, "g int, v double").repartition(7)
     want = {r["g"]: (r["m"], r["n"]) for r in df.groupBy("g").agg(F.median("v").alias("m"), F.count("v").alias("n")).collect()}
     got = {r["g"]: (r["m"], r["n"]) for r in exact_medians(df, ["g"], "v", "m", accuracy=50, count_out="n").collect()}
     assert got == want
-    # A tiny band limit sends every group above the accuracy through the
-    # second narrowing step.
-    got2 = {r["g"]: (r["m"], r["n"]) for r in
-            exact_medians(df, ["g"], "v", "m", accuracy=50, count_out="n", band_limit=1).collect()}
-    assert got2 == want
+    whole = {r["g"]: (r["m"], r["n"]) for r in exact_medians(df, ["g"], "v", "m", count_out="n").collect()}
+    assert whole == want
 
 
-def test_dashboard_plan_has_no_window_and_prunes_columns(spark, small_dir, capsys):
+def test_dashboard_plan_orders_no_whole_series_and_prunes_columns(spark, small_dir, capsys):
     # Differences and moving averages join neighbouring buckets, so no
-    # window operator orders a whole series; the scan reads three columns.
+    # window operator orders a whole series: the medians' running counts stay
+    # within one bucket of one symbol. The scan reads three columns.
     df = jobs.rate_dashboard(spark, small_dir)
     df.explain(mode="formatted")
     plan = capsys.readouterr().out
-    physical = plan.split("\n\n")[0]
-    assert " Window " not in physical and "+- Window" not in physical
+    windows = re.findall(r"windowspecdefinition\(([^)]*)", plan)
+    assert windows and all(re.match(r"bucket_ms#\d+L?, symbol#\d+, _v#", w) for w in windows), windows
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all(s == "ReadSchema: struct<index_name:string,rates:map<string,double>,timestamp:string>"
                            for s in schemas)

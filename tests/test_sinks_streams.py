@@ -93,7 +93,7 @@ def test_publish_writes_message_shaped_rows(spark, small_dir, scratch):
 
 def test_store_job_resumes_without_loss_or_copies(spark, small_dir, scratch):
     got = keyed(streams.resume_store_after_stop(spark, small_dir, scratch + "/store"), ["doc_id"])
-    batch = keyed(jobs.store_rate_ticks(spark, small_dir), ["src_partition", "seq"])
+    batch = keyed(jobs.rows_to_store(spark, small_dir), ["src_partition", "seq"])
     assert {(g["src_partition"], g["seq"]) for g in got.values()} == set(batch)
     assert {g["doc_id"] for g in got.values()} == {b["doc_id"] for b in batch.values()}
     for g in got.values():

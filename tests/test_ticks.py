@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fxtide.functions.text import line_protocol, tick_text
 from fxtide.functions.times import iso_instant
 from fxtide.operators import ticks
-from fxtide.plans import jobs
+from fxtide.plans import jobs, streams
 
 BASE = '{"currency": "usd", "rates": {"BTC": "0.50", "ETH": "20.25"}, "timestamp": 1704067200120}'
 
@@ -145,7 +145,7 @@ def test_decode_matches_plain_python(spark, data_dir):
 
 def test_store_rows_match_plain_python(spark, data_dir):
     expected = {(t["src_partition"], t["seq"]): t for t in brute.valid_ticks(data_dir)}
-    got = keyed(jobs.store_rate_ticks(spark, data_dir), ["src_partition", "seq"])
+    got = keyed(streams.store_rate_ticks(spark, data_dir), ["src_partition", "seq"])
     assert set(got) == set(expected)
     ids = set()
     for k, e in expected.items():
