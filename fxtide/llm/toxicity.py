@@ -3,8 +3,8 @@
 Texts are TF-IDF vectors over the words that occur more often in toxic
 examples than chance explains; all other words count as one common term, so
 that a single such word in a long text weighs little. An inverted index holds the
-examples' weights in blocks with the largest weight of each; blocks are
-visited from the highest possible cosine downward until none can still hold a
+examples' weights in blocks with the largest weight of each; the blocks with
+the highest possible cosines come first, then all others that can still hold a
 nearer example, so the nearest ones are exact. They vote with their cosine.
 """
 
@@ -30,6 +30,8 @@ TERMS = 4_000
 EVIDENCE = 5.0
 NEIGHBOURS = 15
 BLOCK = 64
+#: Blocks that are visited before any is ruled out.
+FIRST_BLOCKS = 4
 #: The term that stands for all words outside the vocabulary.
 OTHER = ""
 
@@ -65,9 +67,10 @@ class ExampleIndex:
                 self.postings[t][0].append(at)
                 self.postings[t][1].append(w)
         self.postings = [(np.array(a, np.int64), np.array(w)) for a, w in self.postings]
+        self.block = [at // BLOCK for at, _ in self.postings]
         self.highest = np.zeros((len(idf), blocks), np.float32)
         for t, (at, w) in enumerate(self.postings):
-            np.maximum.at(self.highest[t], at // BLOCK, np.nextafter(w.astype(np.float32), np.float32(np.inf)))
+            np.maximum.at(self.highest[t], self.block[t], np.nextafter(w.astype(np.float32), np.float32(np.inf)))
         self.calibrate(counts, toxic[:len(counts)] > 0.5, ids)
 
     def _weights(self, counts: dict[str, int]) -> dict[int, float]:
@@ -76,23 +79,39 @@ class ExampleIndex:
         return {t: v / norm for t, v in w.items()} if norm else {}
 
     def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples that share a term."""
+        """Places and cosines of the k nearest examples that share a term;
+        of equally near ones, those in first place.
+
+        The most promising blocks set the cosine that others have to reach.
+        """
         bound = sum((v * self.highest[t] for t, v in query.items()), np.zeros(self.highest.shape[1]))
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable").tolist():
-            if bound[b] <= 0 or len(best) == k and bound[b] <= cosines[-1] + 1e-6:
-                break
-            found = np.zeros(BLOCK)
-            for t, v in query.items():
-                at, w = self.postings[t]
-                x, y = np.searchsorted(at, (b * BLOCK, (b + 1) * BLOCK))
-                found[at[x:y] - b * BLOCK] += v * w[x:y]
-            hit = np.flatnonzero(found)
-            best, cosines = np.r_[best, hit + b * BLOCK], np.r_[cosines, found[hit]]
+        first = np.argpartition(-bound, FIRST_BLOCKS)[:FIRST_BLOCKS] if len(bound) > FIRST_BLOCKS else np.arange(len(bound))
+        visit = np.zeros(len(bound), bool)
+        visit[first] = True
+        best, cosines = self._nearest_in(visit, query, k)
+        left = ~visit & (bound > 0)
+        if len(best) == k:
+            left &= bound >= cosines[-1]
+        if left.any():
+            more, near = self._nearest_in(left, query, k)
+            best, cosines = np.r_[best, more], np.r_[cosines, near]
             order = np.lexsort((best, -cosines))[:k]
             best, cosines = best[order], cosines[order]
         return best, cosines
 
+    def _nearest_in(self, visit: np.ndarray, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same over the blocks that ``visit`` marks."""
+        found = np.zeros(self.n)
+        for t, v in query.items():
+            at, w = self.postings[t]
+            inside = visit[self.block[t]]
+            found[at[inside]] += v * w[inside]
+        hit = np.flatnonzero(found)
+        if len(hit) > k:
+            hit = hit[found[hit] >= np.partition(found[hit], -k)[-k]]
+        hit = hit[np.lexsort((hit, -found[hit]))[:k]]
+        return hit, found[hit]
+
     def vote(self, query: dict[int, float], itself: int | None = None) -> tuple[float, list[int]]:
         """Cosine-weighted share of toxic neighbours, and the neighbours'
         ids; the example with the id ``itself`` has no vote."""
