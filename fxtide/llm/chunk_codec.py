@@ -1,8 +1,9 @@
 """Encode and decode texts, encoding passages that texts share only once.
 
 A rolling hash cuts each text where its content says so, so equal passages
-are cut alike wherever they stand. Chunks that occur more than once are
-encoded once for the whole table. Where chunks meet, the cut may lie inside a
+are cut alike wherever they stand. A chunk that several texts share is encoded
+in one of them, its owner, and the others take over its ids; equal texts are
+encoded as one. Where chunks meet, the cut may lie inside a
 word: there the text from the last white space before the cut to the first
 one after it is encoded anew, and further if a side has no white space. The
 vocabulary merges nothing across white space, so the joined ids agree
@@ -21,13 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtide.llm.common import durable, hashed_counts, splitmix, text_columns
+from fxtide.llm.common import durable, splitmix, text_columns
 from fxtide.llm.encoding import encoder
 
 #: A cut follows about every 2**CUT_BITS-th byte.
 CUT_BITS = 9
-#: Buckets (a power of two) of the table that tells which chunks may repeat.
-REPEAT_BITS = 23
 
 _GEAR = splitmix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _SPACE = np.zeros(256, bool)
@@ -53,7 +52,9 @@ def chunk_spans(data: bytes) -> list[tuple[int, int]]:
 
 
 _RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-_PARTS = {"row": pa.int64(), "doc_id": pa.int64(), "part": pa.int32(), "own_ids": pa.binary(), "chunk": pa.int64(),
+#: What becomes of texts: finished ones with their result; ids lent to other texts (no text_key); and parts of
+#: texts still open, each either ids or the chunk whose ids belong there.
+_PARTS = {"text_key": pa.binary(), "part": pa.int32(), "chunk": pa.binary(), "ids": pa.binary(),
           "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
 
 
@@ -75,8 +76,8 @@ def _digests(vocabulary: str):
     return digests
 
 
-def _digest(piece: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little", signed=True)
+def _key(piece: bytes) -> bytes:
+    return hashlib.blake2b(piece, digest_size=16).digest()
 
 
 def _short(ids: bytes) -> np.ndarray:
@@ -84,12 +85,27 @@ def _short(ids: bytes) -> np.ndarray:
     return np.frombuffer(ids, "<u4").astype("<u2")
 
 
-def _packed(ids: np.ndarray) -> bytes:
-    return zlib.compress(ids.tobytes(), 1)
+def _table(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
 
 
-def _unsigned(keys: list[int]) -> np.ndarray:
-    return np.array(keys, np.int64).astype(np.uint64)
+def _shared_chunks(docs: DataFrame) -> DataFrame:
+    """Per text (``text_key``) its chunks that other texts have too, and
+    whether it is the one that encodes them."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for t in batch["text"]:
+                data = t.as_buffer().to_pybytes()
+                key = _key(data)
+                found.update((_key(data[a:b]), key) for a, b in chunk_spans(data))
+            yield _table(list(found), {"chunk": pa.binary(), "text_key": pa.binary()})
+
+    chunks = durable(docs.mapInArrow(cut, "chunk binary, text_key binary").distinct())
+    owners = chunks.groupBy("chunk").agg(F.min("text_key").alias("owner"), F.count("*").alias("k")).where("k > 1")
+    return (chunks.join(owners, "chunk").groupBy("text_key")
+            .agg(F.collect_list(F.struct("chunk", (F.col("text_key") == F.col("owner")).alias("owned"))).alias("shared")))
 
 
 def encode_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -101,85 +117,71 @@ def encode_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     docs = text_columns(docs)
 
-    def chunk_keys(batch: pa.RecordBatch) -> np.ndarray:
-        keys = []
-        for t in batch["text"]:
-            data = t.as_buffer().to_pybytes()
-            keys += [_digest(data[a:b]) for a, b in chunk_spans(data)]
-        return _unsigned(keys)
-
-    counts = hashed_counts(docs, chunk_keys, REPEAT_BITS)
-    repeated = docs.sparkSession.sparkContext.broadcast(np.packbits(counts > 1))
-    mask = np.uint64((1 << REPEAT_BITS) - 1)
-
-    def shared(data: bytes) -> list[tuple[int, int, int]]:
-        """(start, end, key) of the chunks that may occur more than once."""
-        spans = chunk_spans(data)
-        keys = [_digest(data[a:b]) for a, b in spans]
-        at = _unsigned(keys) & mask
-        hit = repeated.value[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1
-        return [(a, b, k) for (a, b), k, y in zip(spans, keys, hit.tolist()) if y]
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {}
             for t in batch["text"]:
                 data = t.as_buffer().to_pybytes()
-                found.update((k, zlib.compress(data[a:b], 1)) for a, b, k in shared(data))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
-                                             names=["chunk", "data"])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = encoder(vocabulary).ids
-        for batch in batches:
-            out = [_packed(_short(ids(zlib.decompress(d.as_py()).decode()))) for d in batch["data"]]
-            yield pa.RecordBatch.from_arrays([batch["chunk"], pa.array(out, pa.binary())], names=["chunk", "ids"])
+                key = _key(data)
+                if key not in found:
+                    found[key] = zlib.compress(data, 1)
+            yield _table(list(found.items()), {"text_key": pa.binary(), "data": pa.binary()})
 
-    chunks = durable(docs.mapInArrow(texts, "chunk long, data binary").groupBy("chunk").agg(F.min("data").alias("data"))
-                     .mapInArrow(encode, "chunk long, ids binary"))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A text without repeated chunks ends here as one finished row.
-        Others leave as parts in order: ids of their own text, then a chunk."""
-        from pyspark import TaskContext
+    texts = docs.mapInArrow(pack, "text_key binary, data binary").groupBy("text_key").agg(F.min("data").alias("data"))
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, digests = encoder(vocabulary).ids, _digests(vocabulary)
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            out: list[list] = [[] for _ in _PARTS]
-            for doc_id, t in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                row += 1
-                data, at = t.as_buffer().to_pybytes(), 0
-                for n, (a, b, key) in enumerate([*shared(data), (len(data), len(data), None)]):
-                    own = _short(ids(data[at:a].decode()))
-                    whole = key is None and not n
-                    for column, v in zip(out, (row, doc_id, n, None if whole else _packed(own), key,
-                                               *(digests(own) if whole else (None, None, None)))):
-                        column.append(v)
+            rows = []
+            for key, packed, marks in zip(*(batch[c].to_pylist() for c in ("text_key", "data", "shared"))):
+                data, at, own, parts = zlib.decompress(packed), 0, [], []
+                shared = {m["chunk"]: m["owned"] for m in marks or []}
+                for a, b in chunk_spans(data) if shared else []:
+                    chunk = _key(data[a:b])
+                    if chunk not in shared:
+                        continue
+                    own.append(ids(data[at:a].decode()))
                     at = b
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, _PARTS.values())], names=list(_PARTS))
-
-    parts = durable(docs.mapInArrow(split, "row long, doc_id long, part int, own_ids binary, chunk long, " + _RESULT))
-    open_parts = parts.where(F.col("n_tokens").isNull())
-    # A chunk follows the text of its part; ids of a document's own text need no join.
-    own = open_parts.select("row", "doc_id", F.struct("part", F.lit(0).alias("then"), F.col("own_ids").alias("ids")).alias("p"))
-    reused = (open_parts.where(F.col("chunk").isNotNull()).select("row", "doc_id", "part", "chunk").join(chunks, "chunk")
-              .select("row", "doc_id", F.struct("part", F.lit(1).alias("then"), "ids").alias("p")))
-    joined = (own.union(reused).groupBy("row", "doc_id").agg(F.sort_array(F.collect_list("p")).alias("parts"))
-              .select("doc_id", F.transform("parts", lambda p: p["ids"]).alias("parts")))
+                    if shared[chunk]:
+                        own.append(ids(data[a:b].decode()))
+                        rows.append((None, None, chunk, zlib.compress(_short(own[-1]).tobytes(), 1), None, None, None))
+                    else:
+                        parts += [(b"".join(own), None), (None, chunk)]
+                        own = []
+                own.append(ids(data[at:].decode()))
+                rest = b"".join(own)
+                if not parts:
+                    rows.append((key, None, None, None, *digests(_short(rest))))
+                    continue
+                for n, (piece, chunk) in enumerate([*parts, (rest, None)]):
+                    if piece != b"":
+                        rows.append((key, n, chunk, None if piece is None else zlib.compress(_short(piece).tobytes(), 1),
+                                     None, None, None))
+            yield _table(rows, _PARTS)
+
+    parts = durable(texts.join(_shared_chunks(docs), "text_key", "left")
+                    .mapInArrow(encode, "text_key binary, part int, chunk binary, ids binary, " + _RESULT))
+    lent = parts.where(F.col("text_key").isNull()).select("chunk", "ids").dropDuplicates(["chunk"])
+    still_open = parts.where(F.col("part").isNotNull())
+    own = still_open.where(F.col("chunk").isNull()).select("text_key", "part", "ids")
+    reused = still_open.where(F.col("chunk").isNotNull()).select("text_key", "part", "chunk").join(lent, "chunk")
+    joined = (own.unionByName(reused.drop("chunk")).groupBy("text_key")
+              .agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts"))
+              .select("text_key", F.transform("parts", lambda p: p["ids"]).alias("parts")))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = _digests(vocabulary)
         for batch in batches:
-            done = []
-            for ids in batch["parts"]:
-                data = b"".join(map(zlib.decompress, ids.as_py()))
-                done.append(digests(np.frombuffer(data, "<u2")))
-            columns = list(zip(*done)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string())))],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    result = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-    return (parts.where(F.col("n_tokens").isNotNull()).select(result)
-            .unionByName(joined.mapInArrow(finish, "doc_id long, " + _RESULT)))
+            rows = [(key.as_py(), *digests(np.frombuffer(b"".join(map(zlib.decompress, ids.as_py())), "<u2")))
+                    for key, ids in zip(batch["text_key"], batch["parts"])]
+            yield _table(rows, {k: t for k, t in _PARTS.items() if k not in ("part", "chunk", "ids")})
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [_key(t.as_buffer().to_pybytes()) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.binary())], names=["doc_id", "text_key"])
+
+    result = ["text_key", "n_tokens", "ids_sha256", "decoded_sha256"]
+    done = (parts.where(F.col("n_tokens").isNotNull()).select(result)
+            .unionByName(joined.mapInArrow(finish, "text_key binary, " + _RESULT)))
+    return docs.mapInArrow(name, "doc_id long, text_key binary").join(done, "text_key").drop("text_key")
