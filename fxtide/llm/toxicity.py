@@ -1,38 +1,34 @@
 """Score the toxicity of texts by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that occur more often in toxic
-examples than chance explains; all other words count as one common term, so
-that a single such word in a long text weighs little. An inverted index holds the
-examples' weights in blocks with the largest weight of each; the blocks with
-the highest possible cosines come first, then all others that can still hold a
-nearer example, so the nearest ones are exact. They vote with their cosine.
+Texts are vectors over all words of the examples, weighted by TF-IDF and by
+how surely a word is more frequent in toxic examples than chance explains; the
+text's length is one more term, so that a single toxic word in a long text
+weighs little. An inverted index holds the examples, and each text is compared
+with all of them. The nearest ones vote with their cosine.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtide.llm.common import text_columns
+from fxtide.llm.common import durable, text_columns
 from fxtide.llm.quality import labelled_sample
 
 #: Labelled examples in the index, at most, for each label.
 EXAMPLES = 10_000
-#: Terms in the vectors, at most; those that tell labels apart best come first.
-TERMS = 4_000
-#: Standard errors by which a term must be more frequent in toxic examples.
-EVIDENCE = 5.0
+#: Odds against a word's being more frequent in toxic texts, before any example is seen.
+ODDS = 1_000
 NEIGHBOURS = 15
-BLOCK = 64
-#: Blocks that are visited before any is ruled out.
-FIRST_BLOCKS = 4
-#: The term that stands for all words outside the vocabulary.
+#: Words in more than this share of the examples are kept as whole rows, which add up faster.
+COMMON = 1 / 16
+#: The term that stands for a text's length.
 OTHER = ""
 
 _WORD = re.compile(r"\w+")
@@ -42,177 +38,166 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+class Postings:
+    """For each term the places of the examples that hold it, and its weights there."""
+
+    def __init__(self, terms: np.ndarray, places: np.ndarray, weights: np.ndarray, n: int):
+        order = np.argsort(terms, kind="stable")
+        self.places, self.weights = places[order], weights[order]
+        self.starts = np.searchsorted(terms[order], np.arange(n + 1))
+
+    def __getitem__(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(self.starts[term], self.starts[term + 1])
+        return self.places[part], self.weights[part]
+
+
 class ExampleIndex:
-    """Block-max inverted index of labelled examples."""
-
-    def __init__(self, counts: list[dict[str, int]], toxic: np.ndarray, ids: np.ndarray, idf: dict[str, float]):
-        idf = idf | {OTHER: 1.0}
-        self.idf = idf
-        self.column = {t: k for k, t in enumerate(idf)}
-        some = np.array([len(c) > (OTHER in c) for c in counts], bool)
-        rest = toxic[~some]
-        #: Toxic share of examples with no term: they are all one vector, kept as often as neighbours are asked for.
-        self.base = float((rest.sum() + 0.5) / (len(rest) + 2))
-        rows = [self._weights(c) for c in counts] + [{self.column[OTHER]: 1.0}] * NEIGHBOURS
-        toxic = np.r_[toxic.astype(float), np.full(NEIGHBOURS, self.base)]
-        ids = np.r_[ids, np.full(NEIGHBOURS, -1)]
-        order = np.flatnonzero(np.r_[some, np.ones(NEIGHBOURS, bool)]).tolist()
-        order.sort(key=lambda k: sorted(rows[k]))  # like examples share blocks
-        self.toxic, self.ids = toxic[order], ids[order]
-        self.n = len(order)
-        blocks = -(-self.n // BLOCK)
-        self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in idf]
-        for at, k in enumerate(order):
-            for t, w in rows[k].items():
-                self.postings[t][0].append(at)
-                self.postings[t][1].append(w)
-        self.postings = [(np.array(a, np.int64), np.array(w)) for a, w in self.postings]
-        self.block = [at // BLOCK for at, _ in self.postings]
-        self.highest = np.zeros((len(idf), blocks), np.float32)
-        for t, (at, w) in enumerate(self.postings):
-            np.maximum.at(self.highest[t], self.block[t], np.nextafter(w.astype(np.float32), np.float32(np.inf)))
-        self.calibrate(counts, toxic[:len(counts)] > 0.5, ids)
+    """Inverted index of labelled examples; ``idf`` has the weight of each term."""
+
+    def __init__(self, counts: Iterable[dict[str, int]], toxic: np.ndarray, ids: np.ndarray, idf: dict[str, float]):
+        self.idf = np.array([*idf.values(), 1.0])
+        self.column = {t: k for k, t in enumerate([*idf, OTHER])}
+        self.toxic, self.ids, self.n = toxic.astype(float), ids, len(ids)
+        rows = [(np.fromiter(w, np.int32, len(w)), np.fromiter(w.values(), np.float32, len(w)))
+                for w in map(self._weights, counts)]
+        places = np.repeat(np.arange(self.n), [len(t) for t, _ in rows])
+        none = [(np.zeros(0, np.int32), np.zeros(0, np.float32))]
+        terms, weights = (np.concatenate(x) for x in zip(*none, *rows, strict=True))
+        self.postings = Postings(terms, places, weights, len(self.idf))
+        self.common = {}
+        for t in np.flatnonzero(np.diff(self.postings.starts) > self.n * COMMON).tolist():
+            self.common[t] = np.zeros(self.n, np.float32)
+            at, w = self.postings[t]
+            self.common[t][at] = w
+        #: The vote that scores 0.5.
+        self.middle = 0.5
 
     def _weights(self, counts: dict[str, int]) -> dict[int, float]:
-        w = {self.column[t]: (1 + np.log(n)) * self.idf[t] for t, n in counts.items() if t in self.column}
-        norm = np.sqrt(sum(v * v for v in w.values()))
-        return {t: v / norm for t, v in w.items()} if norm else {}
+        known = [(self.column[t], n) for t, n in counts.items() if t in self.column]
+        if not known:
+            return {}
+        at, n = np.array(known).T
+        w = (1 + np.log(n)) * self.idf[at]
+        return dict(zip(at.tolist(), (w / np.sqrt(w @ w)).tolist(), strict=True))
 
     def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples that share a term;
-        of equally near ones, those in first place.
-
-        The most promising blocks set the cosine that others have to reach.
-        """
-        bound = sum((v * self.highest[t] for t, v in query.items()), np.zeros(self.highest.shape[1]))
-        first = np.argpartition(-bound, FIRST_BLOCKS)[:FIRST_BLOCKS] if len(bound) > FIRST_BLOCKS else np.arange(len(bound))
-        visit = np.zeros(len(bound), bool)
-        visit[first] = True
-        best, cosines = self._nearest_in(visit, query, k)
-        left = ~visit & (bound > 0)
-        if len(best) == k:
-            left &= bound >= cosines[-1]
-        if left.any():
-            more, near = self._nearest_in(left, query, k)
-            best, cosines = np.r_[best, more], np.r_[cosines, near]
-            order = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def _nearest_in(self, visit: np.ndarray, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The same over the blocks that ``visit`` marks."""
-        found = np.zeros(self.n)
+        of equally near ones, those in first place."""
+        found = np.zeros(self.n, np.float32)
         for t, v in query.items():
-            at, w = self.postings[t]
-            inside = visit[self.block[t]]
-            found[at[inside]] += v * w[inside]
-        hit = np.flatnonzero(found)
-        if len(hit) > k:
-            hit = hit[found[hit] >= np.partition(found[hit], -k)[-k]]
-        hit = hit[np.lexsort((hit, -found[hit]))[:k]]
-        return hit, found[hit]
-
-    def vote(self, query: dict[int, float], itself: int | None = None) -> tuple[float, list[int]]:
+            if t in self.common:
+                found += v * self.common[t]
+            else:
+                at, w = self.postings[t]
+                found[at] += v * w
+        least = np.partition(found, -k)[-k] if self.n > k else 0
+        hit = np.flatnonzero((found >= least) & (found > 0))
+        near = found[hit].astype(float).round(6)
+        order = np.lexsort((hit, -near))[:k]
+        return hit[order], near[order]
+
+    def vote(self, counts: dict[str, int], itself: int | None = None) -> tuple[float, list[int]]:
         """Cosine-weighted share of toxic neighbours, and the neighbours'
         ids; the example with the id ``itself`` has no vote."""
-        at, w = self.nearest(query, NEIGHBOURS + (itself is not None))
+        at, w = self.nearest(self._weights(counts), NEIGHBOURS + (itself is not None))
         if itself is not None:
             keep = self.ids[at] != itself
             at, w = at[keep], w[keep]
-        return float(w @ self.toxic[at] / w.sum()), [k for k in self.ids[at].tolist() if k >= 0][:3]
-
-    def calibrate(self, counts: list[dict[str, int]], toxic: np.ndarray, ids: np.ndarray) -> None:
-        """Set the vote that scores 0.5 to where the examples, each judged by
-        the others, are told apart with the fewest errors."""
-        some = [k for k, c in enumerate(counts) if len(c) > (OTHER in c)]
-        votes = np.array([self.vote(self._weights(counts[k]), int(ids[k]))[0] for k in some])
-        order = np.argsort(votes, kind="stable")
-        votes, yes = np.r_[self.base, votes[order], 1.0], toxic[some][order]
-        errors = np.r_[0, np.cumsum(yes)] + np.r_[np.cumsum(~yes[::-1])[::-1], 0]
-        errors = np.where(votes[1:] > votes[:-1], errors, len(yes) + 1)
-        best = np.flatnonzero(errors == errors.min())
-        k = best[len(best) // 2]
-        self.middle = float(np.clip((votes[k] + votes[k + 1]) / 2, 0.02, 0.98))
+        return float((w @ self.toxic[at] + 1e-9) / (w.sum() + 4e-9)), self.ids[at[:3]].tolist()
 
     def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
         """The calibrated vote, and the ids of the nearest examples."""
-        vote, near = (self.base, []) if len(counts) == (OTHER in counts) else self.vote(self._weights(counts))
+        vote, near = self.vote(counts)
         low = vote / self.middle / 2
         return (low if vote < self.middle else 1 - (1 - vote) / (1 - self.middle) / 2), near
 
 
-def telling_terms(counted: DataFrame) -> list[str]:
-    """Terms whose share of toxic examples exceeds their share of the others
-    by :data:`EVIDENCE` standard errors, clearest first.
+def dividing_vote(votes: np.ndarray, toxic: np.ndarray) -> float:
+    """The vote that tells the examples apart with the fewest errors, each judged by the others."""
+    order = np.argsort(votes, kind="stable")
+    votes, yes = np.r_[0.0, votes[order], 1.0], toxic[order]
+    errors = np.r_[0, np.cumsum(yes)] + np.r_[np.cumsum(~yes[::-1])[::-1], 0]
+    errors = np.where(votes[1:] > votes[:-1], errors, len(yes) + 1)
+    best = np.flatnonzero(errors == errors.min())
+    k = best[len(best) // 2]
+    return float(np.clip((votes[k] + votes[k + 1]) / 2, 0.02, 0.98))
 
-    ``counted`` has the columns label and terms (an array of distinct terms).
-    """
-    sizes = dict(counted.groupBy(F.col("label") == 1).count().collect())
-    n, m = max(1, sizes.get(True, 0)), max(1, sizes.get(False, 0))
-    shares = (counted.select("label", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.count_if(F.col("label") == 1).alias("yes"), F.count_if(F.col("label") != 1).alias("no"))
-              .select("term", "yes", (F.col("yes") / n).alias("p"), (F.col("no") / m).alias("q"),
-                      ((F.col("yes") + F.col("no") + 1) / (n + m + 2)).alias("both")))
-    clear = (F.col("p") - F.col("q")) / F.sqrt(F.col("both") * (1 - F.col("both")) * (1 / n + 1 / m))
-    return [r["term"] for r in shares.where((F.col("yes") >= 3) & (F.col("p") > 8 * F.col("q")) & (clear >= EVIDENCE))
-            .orderBy(clear.desc(), "term").limit(TERMS).select("term").collect()]
+
+def evidence(yes: np.ndarray, no: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """The chance that a word in ``yes`` of the toxic and ``no`` of the clean
+    examples is more frequent in toxic texts: the likelihood ratio of its
+    shares against equal ones, with :data:`ODDS` against it."""
+    share, both = toxic / max(1, toxic + clean), yes + no
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = (np.where(yes > 0, yes * np.log(yes / (both * share)), 0)
+                 + np.where(no > 0, no * np.log(no / (both * (1 - share))), 0))
+    ratio = np.exp(np.clip(np.where(yes * clean > no * toxic, ratio, 0), 0, 50))
+    return ratio / (ratio + ODDS)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
     """(doc_id, score, evidence) of every row of ``docs``: ``score`` from 0 to
     1, ``evidence`` the ids of the nearest labelled examples.
 
-    A null text reads as empty. A text without any telling term, an empty one
-    too, gets the share of toxic examples among such texts and no evidence.
-    Document frequencies are counted over all of ``docs``; repeated rows are
-    kept. Without labels every score is 0.25.
+    A null text reads as empty, and an empty one is compared by its length
+    alone. Document frequencies are counted over all of ``docs``; repeated
+    rows are kept. Without labels every score is 0.25.
     """
     docs = text_columns(docs)
 
-    chosen = labelled_sample(labels, label, EXAMPLES)
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = [list(set(words(t))) for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b["label"], pa.array(found, pa.list_(pa.string()))], names=["label", "terms"])
-
-    examples = docs.join(chosen, "doc_id").select("doc_id", "label", "text")
-    known = telling_terms(examples.select("label", "text").mapInArrow(distinct, "label int, terms array<string>"))
-    vocabulary = frozenset(known)
-
-    def find(text: str) -> Counter[str]:
-        every = words(text)
-        found = Counter(w for w in every if w in vocabulary)
-        if len(every) > found.total():
-            found[OTHER] = len(every) - found.total()
+    def count(text: str) -> Counter[str]:
+        found = Counter(words(text))
+        found[OTHER] = max(1, found.total())
         return found
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [list(find(t).items()) for t in b["text"].to_pylist()]
+            found = [list(count(t).items()) for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["label"], pa.array(found, pa.map_(pa.string(), pa.int32()))],
                                              names=["doc_id", "label", "terms"])
 
+    examples = durable(docs.join(labelled_sample(labels, label, EXAMPLES), "doc_id").select("doc_id", "label", "text")
+                       .mapInArrow(vectors, "doc_id long, label int, terms map<string,int>"))
+    rows = examples.toArrow().combine_chunks()
+    toxic, ids = rows["label"].to_numpy() == 1, rows["doc_id"].to_numpy()
+    maps = [c for c in rows["terms"].chunks if len(c)]
+    terms = pa.chunked_array([c.keys for c in maps], pa.string()).combine_chunks().dictionary_encode()
+    sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(c.offsets.to_numpy()) for c in maps)])
+    column, known = terms.indices.to_numpy(), terms.dictionary.to_pylist()
+    yes = np.bincount(column, np.repeat(toxic, sizes), len(known))
+    sure = evidence(yes, np.bincount(column, minlength=len(known)) - yes, int(toxic.sum()), int((~toxic).sum()))
+    vocabulary = frozenset(known)
+
     def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = Counter(), 0
         for b in batches:
             n += len(b)
             for t in b["text"]:
-                total.update(w for w in find(t.as_py()) if w != OTHER)
-        yield pa.RecordBatch.from_arrays([pa.array([*total, OTHER]), pa.array([*total.values(), n], pa.int64())],
+                total.update(vocabulary.intersection(words(t.as_py())))
+        yield pa.RecordBatch.from_arrays([pa.array([*total, OTHER], pa.string()), pa.array([*total.values(), n], pa.int64())],
                                          names=["term", "n"])
 
-    counts = dict(docs.mapInArrow(frequency, "term string, n long").groupBy("term").agg(F.sum("n")).collect())
+    counted = docs.mapInArrow(frequency, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = dict(zip(counted["term"].to_pylist(), counted["n"].to_pylist(), strict=True))
     n_docs = counts.pop(OTHER, 0)
-    rows = examples.mapInArrow(vectors, "doc_id long, label int, terms map<string,int>").collect()
-    index = ExampleIndex([r["terms"] for r in rows], np.array([r["label"] == 1 for r in rows], bool),
-                         np.array([r["doc_id"] for r in rows], np.int64),
-                         {t: float(np.log((n_docs + 1) / (counts.get(t, 0) + 1)) + 1) for t in known})
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    index = ExampleIndex((dict(t.as_py()) for t in rows["terms"]), toxic, ids,
+                         {t: float(np.log((n_docs + 1) / (counts.get(t, 0) + 1)) + 1) * e
+                          for t, e in zip(known, sure.tolist(), strict=True) if t != OTHER})
+    plain = docs.sparkSession.sparkContext.broadcast(index)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            votes = [plain.value.vote(dict(t.as_py()), i)[0] for i, t in zip(b["doc_id"].to_pylist(), b["terms"], strict=True)]
+            yield pa.RecordBatch.from_arrays([b["label"], pa.array(votes, pa.float64())], names=["label", "vote"])
+
+    judged = examples.mapInArrow(judge, "label int, vote double").toArrow()
+    middle = dividing_vote(judged["vote"].to_numpy(), judged["label"].to_numpy() == 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = plain.value
+        index.middle = middle
         for b in batches:
-            found = [shared.value.score(find(t.as_py())) for t in b["text"]]
+            found = [index.score(count(t.as_py())) for t in b["text"]]
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([x for x, _ in found], pa.float64()),
                                               pa.array([y for _, y in found], pa.list_(pa.int64()))],
                                              names=["doc_id", "score", "evidence"])
