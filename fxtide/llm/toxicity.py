@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,10 @@ EXAMPLES = 10_000
 #: Odds against a word's being more frequent in toxic texts, before any example is seen.
 ODDS = 1_000
 NEIGHBOURS = 15
-#: Words in more than this share of the examples are kept as whole rows, which add up faster.
-COMMON = 1 / 16
+#: Words in more than this share of the examples are kept as whole rows, which are multiplied for many texts at once.
+COMMON = 1 / 64
+#: Texts that are compared at once.
+TOGETHER = 64
 #: The term that stands for a text's length.
 OTHER = ""
 
@@ -64,11 +68,12 @@ class ExampleIndex:
         none = [(np.zeros(0, np.int32), np.zeros(0, np.float32))]
         terms, weights = (np.concatenate(x) for x in zip(*none, *rows, strict=True))
         self.postings = Postings(terms, places, weights, len(self.idf))
-        self.common = {}
-        for t in np.flatnonzero(np.diff(self.postings.starts) > self.n * COMMON).tolist():
-            self.common[t] = np.zeros(self.n, np.float32)
+        common = np.flatnonzero(np.diff(self.postings.starts) > self.n * COMMON).tolist()
+        self.common = {t: k for k, t in enumerate(common)}
+        self.table = np.zeros((len(common), self.n), np.float32)
+        for k, t in enumerate(common):
             at, w = self.postings[t]
-            self.common[t][at] = w
+            self.table[k, at] = w
         #: The vote that scores 0.5.
         self.middle = 0.5
 
@@ -80,14 +85,22 @@ class ExampleIndex:
         w = (1 + np.log(n)) * self.idf[at]
         return dict(zip(at.tolist(), (w / np.sqrt(w @ w)).tolist(), strict=True))
 
-    def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def by_common(self, queries: list[dict[int, float]]) -> np.ndarray:
+        """What the common words add to the cosines of each query with all examples."""
+        weights = np.zeros((len(queries), len(self.common)), np.float32)
+        for row, query in zip(weights, queries, strict=True):
+            for t, v in query.items():
+                if t in self.common:
+                    row[self.common[t]] = v
+        return weights @ self.table
+
+    def nearest(self, query: dict[int, float], k: int, found: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples that share a term;
-        of equally near ones, those in first place."""
-        found = np.zeros(self.n, np.float32)
+        of equally near ones, those in first place. ``found`` is the query's
+        row of :meth:`by_common`, if known, and is written over."""
+        found = self.by_common([query])[0] if found is None else found
         for t, v in query.items():
-            if t in self.common:
-                found += v * self.common[t]
-            else:
+            if t not in self.common:
                 at, w = self.postings[t]
                 found[at] += v * w
         least = np.partition(found, -k)[-k] if self.n > k else 0
@@ -96,20 +109,27 @@ class ExampleIndex:
         order = np.lexsort((hit, -near))[:k]
         return hit[order], near[order]
 
-    def vote(self, counts: dict[str, int], itself: int | None = None) -> tuple[float, list[int]]:
+    def votes(self, texts: Iterable[dict[str, int]], ids: Iterable[int | None]) -> Iterator[tuple[float, list[int]]]:
+        """:meth:`vote` for each text and, if it is an example, its id."""
+        for some in batched(zip(texts, ids), TOGETHER):
+            queries = [self._weights(c) for c, _ in some]
+            for query, (_, itself), found in zip(queries, some, self.by_common(queries), strict=True):
+                yield self.vote(query, found, itself)
+
+    def vote(self, query: dict[int, float], found: np.ndarray, itself: int | None) -> tuple[float, list[int]]:
         """Cosine-weighted share of toxic neighbours, and the neighbours'
         ids; the example with the id ``itself`` has no vote."""
-        at, w = self.nearest(self._weights(counts), NEIGHBOURS + (itself is not None))
+        at, w = self.nearest(query, NEIGHBOURS + (itself is not None), found)
         if itself is not None:
             keep = self.ids[at] != itself
             at, w = at[keep], w[keep]
         return float((w @ self.toxic[at] + 1e-9) / (w.sum() + 4e-9)), self.ids[at[:3]].tolist()
 
-    def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
-        """The calibrated vote, and the ids of the nearest examples."""
-        vote, near = self.vote(counts)
-        low = vote / self.middle / 2
-        return (low if vote < self.middle else 1 - (1 - vote) / (1 - self.middle) / 2), near
+    def scores(self, texts: Iterable[dict[str, int]]) -> Iterator[tuple[float, list[int]]]:
+        """The calibrated vote for each text, and the ids of its nearest examples."""
+        for vote, near in self.votes(texts, repeat(None)):
+            low = vote / self.middle / 2
+            yield (low if vote < self.middle else 1 - (1 - vote) / (1 - self.middle) / 2), near
 
 
 def dividing_vote(votes: np.ndarray, toxic: np.ndarray) -> float:
@@ -178,16 +198,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
                                          names=["term", "n"])
 
     counted = docs.mapInArrow(frequency, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    counts = dict(zip(counted["term"].to_pylist(), counted["n"].to_pylist(), strict=True))
-    n_docs = counts.pop(OTHER, 0)
+    at = pc.index_in(terms.dictionary, counted["term"].combine_chunks())
+    counts = pc.fill_null(counted["n"].combine_chunks().take(at), 0).to_numpy()
+    n_docs = pc.sum(counted.filter(pc.equal(counted["term"], OTHER))["n"]).as_py() or 0
+    weights = (np.log((n_docs + 1) / (counts + 1)) + 1) * sure
+    del counted, at, counts, terms, column, maps
     index = ExampleIndex((dict(t.as_py()) for t in rows["terms"]), toxic, ids,
-                         {t: float(np.log((n_docs + 1) / (counts.get(t, 0) + 1)) + 1) * e
-                          for t, e in zip(known, sure.tolist(), strict=True) if t != OTHER})
+                         {t: w for t, w in zip(known, weights.tolist(), strict=True) if t != OTHER})
+    del rows
     plain = docs.sparkSession.sparkContext.broadcast(index)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            votes = [plain.value.vote(dict(t.as_py()), i)[0] for i, t in zip(b["doc_id"].to_pylist(), b["terms"], strict=True)]
+            votes = [v for v, _ in plain.value.votes((dict(t.as_py()) for t in b["terms"]), b["doc_id"].to_pylist())]
             yield pa.RecordBatch.from_arrays([b["label"], pa.array(votes, pa.float64())], names=["label", "vote"])
 
     judged = examples.mapInArrow(judge, "label int, vote double").toArrow()
@@ -197,7 +220,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
         index = plain.value
         index.middle = middle
         for b in batches:
-            found = [index.score(count(t.as_py())) for t in b["text"]]
+            found = list(index.scores(count(t.as_py()) for t in b["text"]))
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([x for x, _ in found], pa.float64()),
                                               pa.array([y for _, y in found], pa.list_(pa.int64()))],
                                              names=["doc_id", "score", "evidence"])
