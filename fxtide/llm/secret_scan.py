@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxtide.llm.common import durable
-from fxtide.llm.spans import covered, secret_spans, written
+from fxtide.llm.spans import ASSIGN, covered, secret_spans, written
 
 KINDS = ("assign", "access", "hex", "unnamed")
 #: From so many owners on, a secret counts as a copied example.
@@ -28,7 +28,6 @@ EXAMPLE_OWNERS = 3
 RANDOM_BITS = 3.5
 
 _UNNAMED = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_VALUE = re.compile(r"[A-Za-z0-9+/_.=-]+$")
 _SCAN = ("row long, doc_id long, repository string, owner string, base string, "
          "seen array<struct<span: string, start: int, stop: int, hash: long>>")
 _SEEN = pa.list_(pa.struct([("span", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("hash", pa.int64())]))
@@ -48,7 +47,7 @@ def _candidates(text: str) -> tuple[str, list[dict]]:
             if 1 not in taken[m.start():m.end()] and looks_random(m[0])]
     seen = []
     for kind, a, b in base + more:
-        secret = _VALUE.search(text[a:b])[0]
+        secret = ASSIGN.match(text, a)[2] if kind == "assign" else text[a:b]
         digest = hashlib.blake2b(secret.encode(), digest_size=8).digest()
         seen.append({"span": f"{kind}:{a}:{b}", "start": a, "stop": b, "hash": int.from_bytes(digest, "little", signed=True)})
     return written(base, KINDS), seen

@@ -13,8 +13,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-                     re.IGNORECASE | re.ASCII)
+ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                    re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _KEYWORD = re.compile(r"passw|secret|token|api_?key")
@@ -60,7 +60,7 @@ def secret_spans(text: str) -> list[Span]:
     """Assigned passwords and tokens, cloud access keys and long hex strings."""
     found: list[Span] = []
     if _KEYWORD.search(text.lower()):
-        found += (("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12)
+        found += (("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12)
     found += (("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18)
     found += (("hex", *m.span()) for m in _HEX.finditer(text))
     return found
