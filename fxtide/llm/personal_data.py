@@ -10,6 +10,7 @@ contexts of high confidence are reported too.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -50,7 +51,8 @@ def _seen(text: str, base: list) -> list[dict]:
             a, b = m.span()
             if b - a >= 7 and 1 not in taken[a:b]:
                 seen.append((None, a, b))
-    return [{"kind": k, "start": a, "stop": b, "context": c, "instance": text[a:b][:200]}
+    return [{"kind": k, "start": a, "stop": b, "context": c,
+             "instance": hashlib.blake2b(text[a:b].encode(), digest_size=16).hexdigest()}
             for k, a, b in seen if (c := _context(text, a))]
 
 
