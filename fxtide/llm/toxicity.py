@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import batched, repeat
 
 import numpy as np
@@ -29,7 +30,7 @@ EXAMPLES = 10_000
 ODDS = 1_000
 NEIGHBOURS = 15
 #: Words in more than this share of the examples are kept as whole rows, which are multiplied for many texts at once.
-COMMON = 1 / 64
+COMMON = 1 / 32
 #: Texts that are compared at once.
 TOGETHER = 64
 #: The term that stands for a text's length.
@@ -64,16 +65,12 @@ class ExampleIndex:
         self.toxic, self.ids, self.n = toxic.astype(float), ids, len(ids)
         rows = [(np.fromiter(w, np.int32, len(w)), np.fromiter(w.values(), np.float32, len(w)))
                 for w in map(self._weights, counts)]
-        places = np.repeat(np.arange(self.n), [len(t) for t, _ in rows])
+        places = np.repeat(np.arange(self.n, dtype=np.int32), [len(t) for t, _ in rows])
         none = [(np.zeros(0, np.int32), np.zeros(0, np.float32))]
         terms, weights = (np.concatenate(x) for x in zip(*none, *rows, strict=True))
         self.postings = Postings(terms, places, weights, len(self.idf))
         common = np.flatnonzero(np.diff(self.postings.starts) > self.n * COMMON).tolist()
         self.common = {t: k for k, t in enumerate(common)}
-        self.table = np.zeros((len(common), self.n), np.float32)
-        for k, t in enumerate(common):
-            at, w = self.postings[t]
-            self.table[k, at] = w
         #: The vote that scores 0.5.
         self.middle = 0.5
 
@@ -85,6 +82,15 @@ class ExampleIndex:
         w = (1 + np.log(n)) * self.idf[at]
         return dict(zip(at.tolist(), (w / np.sqrt(w @ w)).tolist(), strict=True))
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """A row of weights for each common word; made where it is used, since it is larger than the postings."""
+        table = np.zeros((len(self.common), self.n), np.float32)
+        for t, k in self.common.items():
+            at, w = self.postings[t]
+            table[k, at] = w
+        return table
+
     def by_common(self, queries: list[dict[int, float]]) -> np.ndarray:
         """What the common words add to the cosines of each query with all examples."""
         weights = np.zeros((len(queries), len(self.common)), np.float32)
