@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxtide.llm import (
+    binary_pieces,
     chunk_codec,
     license_scan,
     packing,
@@ -19,6 +20,7 @@ from fxtide.llm import (
     toxicity,
     vector_copies,
 )
+from fxtide.llm import collocations as collocation_mining
 from fxtide.llm import personal_data as personal_data_scan
 from fxtide.llm.common import table
 from fxtide.llm.encoding import vocabulary_path
@@ -29,6 +31,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(table(spark, folder, "documents"), vocabulary_path())
 
 
+def binary_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut into sequences whose lengths are powers of two up to 2048."""
+    found = binary_pieces.binary_sequences(table(spark, folder, "documents"), vocabulary_path())
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                        F.lit(0).cast("long").alias("offset"), "bucket")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return chunk_codec.encode_round_trip(table(spark, folder, "documents"), vocabulary_path())
@@ -99,3 +108,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), F.col("doc_id"))
     found = license_scan.scan_licenses(table(spark, folder, "documents").select(path.alias("path"), "text"))
     return found.select(F.regexp_extract("path", "([^/]*)$", 1).cast("long").alias("doc_id"), "license", "score", "found_in")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most closely tied phrases of each language."""
+    return collocation_mining.collocations(table(spark, folder, "documents"))
