@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are numbered together, about; one text is never divided.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def blocks(rows: Iterable[tuple], size: int = BLOCK_BYTES) -> Iterator[list[tuple]]:
