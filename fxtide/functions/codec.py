@@ -46,27 +46,28 @@ def _single_value(text: Column) -> Column:
     return F.coalesce(F.size(items) == 1, F.lit(False))
 
 
-def _braces(text: Column, brace: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(brace), F.lit("")))
+def _object_pattern(depth: int) -> str:
+    """A pattern for text from an opening brace to the one that closes it,
+    with objects up to ``depth`` levels inside. Braces in strings don't count.
+    Possessive repeats keep the match linear and free of recursion."""
+    string, other = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', r'[^"{}]*+'
+    held = string if depth == 0 else f"(?:{string}|{_object_pattern(depth - 1)})"
+    return rf"\{{{other}(?:{held}{other})*+\}}"
+
+
+#: Nothing but one object, nested no deeper than the feed's own payloads.
+_ONE_OBJECT = rf"^[ \t\r\n]*+{_object_pattern(2)}[ \t\r\n]*+\z"
 
 
 def nothing_after(text: Column) -> Column:
     """True when nothing follows the JSON object that ``text`` starts with,
     and the text is valid UTF-8. Readers stop after the first object, so the
-    rest needs a check of its own. A tick has one object, or one inside
-    another after a colon; where braces are balanced in that way, nothing can
-    follow. Only other texts are parsed a second time."""
-    opened = _braces(text, "{")
-    usual = (
-        (opened == _braces(text, "}"))
-        & ((opened == 1) | (opened == 2) & text.rlike(r'"[ \t\r\n]*:[ \t\r\n]*\{'))
-        & ~text.rlike(r"\}[ \t\r\n,]*\{")
-    )
+    rest needs a check of its own: the brace that closes the object must be the
+    last character. Only texts nested deeper than usual are parsed a second
+    time."""
     trimmed = F.trim(text, F.lit(" \t\r\n"))
-    return (
-        trimmed.startswith("{") & trimmed.endswith("}") & F.is_valid_utf8(text)
-        & F.when(usual, F.lit(True)).otherwise(_single_value(text))
-    )
+    return F.is_valid_utf8(text) & F.when(text.rlike(_ONE_OBJECT), F.lit(True)).otherwise(
+        trimmed.startswith("{") & trimmed.endswith("}") & _single_value(text))
 
 
 def is_one_object(text: Column, parsed: Column) -> Column:
