@@ -19,7 +19,7 @@ from fxtide.functions.text import MEASUREMENT, line_protocol, summary_text, tick
 from fxtide.functions.times import iso_instant, parse_iso_instant, utc_day
 from fxtide.operators import fold as folds
 from fxtide.operators.ordered import key_by
-from fxtide.operators import points, reports, series, ticks
+from fxtide.operators import history, points, reports, series, ticks
 from fxtide.sinks.files import load_batch, write_messages, write_text
 from fxtide.sinks.folders import run_folder
 from fxtide.sinks.http import FolderTransport, index_documents, write_lines
@@ -227,6 +227,30 @@ def daily_rate_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_candles(valid_rate_ticks(spark, data_dir))
 
 
+def implied_exchange_rates(spark: SparkSession, data_dir: str, base: str = "USD") -> DataFrame:
+    """What one unit of each tick's currency is worth in ``base``, as each
+    symbol's rates imply."""
+    return history.implied_rates(valid_rate_ticks(spark, data_dir), base)
+
+
+def rate_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency, symbol and hour, how far the rate has moved over the last
+    hour, day and week."""
+    return history.rate_trends(valid_rate_ticks(spark, data_dir))
+
+
+def time_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean rates in which each rate counts for as long as it held."""
+    return history.time_weighted(valid_rate_ticks(spark, data_dir))
+
+
+def store_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency and hour, how far the time-series store's newest point
+    trails the newest valid topic tick."""
+    log = point_log.parse_lines(read_table(spark, data_dir, POINT_LOG))
+    return history.store_lag(valid_rate_ticks(spark, data_dir), points.accepted(log))
+
+
 def invalid_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts and shares of rejected rates-topic messages by reason."""
     msgs = read_landed_topic(spark, data_dir, RATE_TOPIC)
