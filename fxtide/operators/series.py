@@ -38,10 +38,10 @@ AUTO_STEPS_MS = [
 def scan_indexes(documents: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
     """Documents of every index whose name starts with ``prefix``
     (case-sensitive), read as one table, with ``ts`` parsed from the ISO
-    ``timestamp`` text (null when unreadable)."""
-    return documents.where(F.col("index_name").startswith(prefix)).withColumn(
-        "ts", parse_iso_instant(F.col("timestamp"))
-    )
+    ``timestamp`` text (null when unreadable). An index holds one document
+    under an id, so an export's copies count once."""
+    matching = documents.where(F.col("index_name").startswith(prefix)).dropDuplicates(["index_name", "doc_id"])
+    return matching.withColumn("ts", parse_iso_instant(F.col("timestamp")))
 
 
 def explode_points(scanned: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:

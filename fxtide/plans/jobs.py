@@ -14,17 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxtide.functions.codec import encode_key
 from fxtide.functions.maps import restrict_symbols
 from fxtide.functions.text import MEASUREMENT, line_protocol, summary_text, tick_text
 from fxtide.functions.times import iso_instant, parse_iso_instant, utc_day
 from fxtide.operators import fold as folds
 from fxtide.operators.ordered import key_by
-from fxtide.operators import history, points, reports, series, ticks
-from fxtide.sinks.files import load_batch, write_messages, write_text
-from fxtide.sinks.folders import run_folder
+from fxtide.operators import balance, history, points, repair, reports, series, ticks
+from fxtide.sinks.files import load_batch, loaded_table, write_messages, write_text
+from fxtide.sinks.folders import holds_data, run_folder
 from fxtide.sinks.http import FolderTransport, index_documents, write_lines
 from fxtide.sources import csv_lines, point_log, responses
-from fxtide.sources.landing import read_table
+from fxtide.sources.landing import read_table, table_path
 from fxtide.sources.topic import (
     distinct_messages,
     drop_tombstones,
@@ -530,14 +531,44 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.reconcile(upsert_timeseries_points(spark, data_dir), explode_rate_points(spark, data_dir))
 
 
+def repair_stores_from_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find the valid topic ticks that the time-series store or the search
+    index lacks and write just what is missing. Returns one row for each tick
+    that lacked anything.
+
+    The stores are the write log and the exported indexes in ``data_dir`` with
+    what earlier repairs added under ``root``, in tables of the same shape. So a
+    repair that was stopped goes on where it was, and after a whole one another
+    finds nothing."""
+    root = root or run_folder(spark, "repaired-stores")
+
+    def store(name: str) -> DataFrame:
+        landed = read_table(spark, data_dir, name)
+        return landed.unionByName(read_table(spark, root, name)) if holds_data(spark, table_path(root, name)) else landed
+
+    stored = points.accepted(point_log.parse_lines(store(POINT_LOG)))
+    indexed = series.scan_indexes(store(DOCUMENTS)).select("currency", F.unix_millis("ts").alias("timestamp"))
+    found = run_folder(spark, "missing-ticks")
+    repair.missing_ticks(valid_rate_ticks(spark, data_dir), stored, indexed).write.parquet(found)
+    missing = spark.read.parquet(found)
+    writes = repair.point_lines(missing).select(
+        F.xxhash64("currency", "timestamp").alias("write_id"), F.current_timestamp().alias("sent_at"),
+        F.lit(points.STORED).alias("status"), "line")
+    writes.write.mode("append").parquet(table_path(root, POINT_LOG))
+    documents = repair.documents_to_index(missing).select("doc_id", "index_name", "currency", "rates", "timestamp")
+    documents.write.mode("append").parquet(table_path(root, DOCUMENTS))
+    return missing.select("currency", "timestamp", "rates", "missing_symbols", "document_missing")
+
+
 def load_points_relational(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            batch_id: int | str = 0) -> DataFrame:
     """Load the stored points into a relational table in long form; a batch
-    written again replaces its rows. Returns the table's contents."""
+    written again replaces its rows, and a later batch the rows with its keys.
+    Returns the table's contents."""
     rows = upsert_timeseries_points(spark, data_dir).select("currency", "timestamp", "symbol", "rate_text", "rate")
     folder = out_dir or run_folder(spark, "points-table")
     load_batch(rows, folder, batch_id)
-    return spark.read.parquet(folder).select("currency", "timestamp", "symbol", "rate_text", "rate")
+    return loaded_table(spark, folder, ["currency", "timestamp", "symbol"]).select("currency", "timestamp", "symbol", "rate_text", "rate")
 
 
 # ------------------------------------------------------------------ CSV lines
@@ -549,6 +580,21 @@ def parse_csv_tick_lines(spark: SparkSession, data_dir: str, now_ms: int | None
         "line_id", "currency", "rate", "timestamp", "ok")
 
 
+def publish_csv_ticks(spark: SparkSession, data_dir: str, topic: str = "fx_scalar_ticks", servers: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Publish the good CSV tick lines to the scalar topic (or a folder in
+    message shape), each once however often its file landed, and set all other
+    lines aside in the table ``<out_dir>/rejected``. Returns what was published."""
+    folder = out_dir or run_folder(spark, "published-csv-ticks")
+    lines = csv_lines.latest_landing(read_table(spark, data_dir, CSV_LINES))
+    judged = csv_lines.publishable(lines)
+    judged.where(~F.col("good")).select("line_id", "file_name", "line_no", "line", "landed_at").write.parquet(f"{folder}/rejected")
+    found = judged.where("good").select("line_id", "currency", "rate", "timestamp", encode_key(F.col("currency")).alias("key"),
+                                        F.to_json(F.struct("currency", "rate", "timestamp")).alias("value"))
+    write_messages(found, topic, servers=servers, folder=None if servers else f"{folder}/messages")
+    return found
+
+
 def csv_window_summaries(spark: SparkSession, data_dir: str, size_ms: int = 300_000,
                          chunk_ms: int = folds.DEFAULT_CHUNK_MS) -> DataFrame:
     """Five-minute pairwise-fold summaries per currency from CSV ticks, in
@@ -604,6 +650,17 @@ def publish_rate_messages(spark: SparkSession, data_dir: str, topic: str = "fx_t
     return msgs.select("response_id", "currency", "rates", "timestamp", "key", "value")
 
 
+def skipped_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of what becomes of every landed row in the jobs that
+    publish responses, store rate ticks and summarize scalar ticks."""
+    rates, scalars = (read_landed_topic(spark, data_dir, name) for name in (RATE_TOPIC, SCALAR_TOPIC))
+    checked = ticks.check_ticks(ticks.uppercase_currency(ticks.decode_ticks(rates)))
+    parts = [balance.response_balance("publish", responses.with_rates(_responses(spark, data_dir)), F.col("_body")["ok"]),
+             balance.message_balance("store", rates, checked, "reason"),
+             balance.message_balance("summary", scalars, ticks.decode_scalar_ticks(scalars, dedupe=False), "error")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def response_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of API polls by outcome."""
     o = responses.outcome(_responses(spark, data_dir))

@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 
-def console_stream(lines: DataFrame, checkpoint: str, line_col: str = "line",
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Start printing each micro-batch's lines, untruncated, with the
-    console sink; progress is checkpointed like any other sink's."""
-    return (
-        lines.select(F.col(line_col).alias("value"))
-        .writeStream.format("console")
-        .option("truncate", "false")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def print_lines(lines: DataFrame, line_col: str = "line") -> None:
+    """Print every line whole. The rows pass through the driver one partition
+    after another, so only one partition is held there at a time."""
+    for row in lines.select(line_col).toLocalIterator():
+        print(row[0], flush=False)
+    print(end="", flush=True)

@@ -120,6 +120,7 @@ def test_window_summary_stream_equals_batch(spark, data_dir, scratch):
     again = keyed(streams.resume_window_summary_after_stop(spark, data_dir, root=scratch + "/w2"),
                   ["currency", "window_start_ms"])
     assert set(again) == set(got)
+    assert all(close(again[k]["rate"], got[k]["rate"]) and again[k]["n_ticks"] == got[k]["n_ticks"] for k in got)
 
 
 def test_streaming_bucket_aggregates_equal_batch(spark, small_dir, scratch):
@@ -225,19 +226,22 @@ def test_window_state_emits_closed_windows_across_batches(spark, scratch):
     assert close(emitted[base]["rate"], 5.375, 1e-12)
     assert emitted[base]["n_ticks"] == 4 and emitted[base]["timestamp"] == base + 250_000
     assert close(emitted[base + 300_000]["rate"], 4.0, 1e-12)
+    resumed = keyed(streams.resume_window_summary_after_stop(spark, folder, root=scratch + "/ws3", max_files_per_trigger=1, stop_in=3),
+                    ["window_start_ms"])
+    assert {k[0]: v["rate"] for k, v in resumed.items() if k[0] in emitted} == {k: v["rate"] for k, v in emitted.items()}
     everything = keyed(streams.window_summary_stream(spark, folder, root=scratch + "/ws2"),
                        ["currency", "window_start_ms"])
     assert sorted(k[1] - base for k in everything) == [0, 300_000, 600_000, 1_200_000]
 
 
-def test_console_prints_raw_ticks(spark, small_dir, scratch, capfd):
-    from fxtide.sources.topic import stream_landed_topic
-    from fxtide.streaming import jobs as sj
-
-    q = sj.print_raw_ticks(stream_landed_topic(spark, small_dir, "rate_messages"), scratch + "/console")
-    q.awaitTermination()
-    printed = sum(p["numInputRows"] for p in q.recentProgress)
-    assert printed == spark.read.parquet(f"{small_dir}/rate_messages.parquet").count()
+def test_console_prints_the_returned_lines(spark, small_dir, scratch, capsys):
+    msgs = spark.read.parquet(f"{small_dir}/rate_messages.parquet")
+    msgs.repartition(2, F.rand(1)).write.parquet(f"{scratch}/rate_messages.parquet")  # copies of a message in both files
+    got = streams.print_raw_ticks(spark, scratch, f"{scratch}/console", max_files_per_trigger=1)
+    lines = sorted(r.line for r in got.collect())
+    assert lines == sorted(r.line for r in jobs.format_tick_lines(spark, small_dir).collect()) and len(lines) > 40
+    printed = capsys.readouterr().out
+    assert printed.endswith("\n") and sorted(printed[:-1].split("\n")) == sorted("\n".join(lines).split("\n"))
 
 
 def test_key_by_keeps_each_key_in_one_ordered_partition(spark):
