@@ -8,7 +8,9 @@ what remains of its sets can no longer reach the overlap that is needed.
 
 Texts with equal sets stand for each other. Classes need no list of all
 pairs: texts are first compared with one member of each group that shares an
-n-gram, and afterwards only with texts outside their own class.
+n-gram. Where a group still has several classes, the texts outside one of them
+are compared with a few of its members, then with more, which joins most of what
+belongs together. Only then is a text compared with all those of other classes.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ COMPARED_BITS = 23
 #: Buckets (a power of two) of the outline by which unlike sets are told apart early.
 OUTLINE = 256
 
+#: Members of a class that the texts outside it are compared with, about, in one turn after the other.
+MEMBERS = (4, 32, 256)
+
 _BYTE = splitmix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -213,22 +218,28 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     shared = durable(rows.join(groups.select("gram", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n").alias("pivot_n")),
                                "gram"))
     fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    star = (shared.withColumnRenamed("pivot_n", "m").where(fits & (F.col("doc_id") != F.col("pivot")))
-            .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = durable(_compare(star, outlines, docs, words, level, percent))
-    roots = connected_components(links)
-
-    member = (shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("gram", "doc_id", "n", "at", F.coalesce("root", "doc_id").alias("root")))
-    mixed = member.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    member = durable(member.join(mixed.select("gram", "low"), "gram"))
-    others = member.where(F.col("root") != F.col("low")).select("gram", F.col("doc_id").alias("b"), F.col("n").alias("m"),
-                                                               F.col("at").alias("b_at"), F.col("root").alias("other"))
     # At the first n-gram that two sets share, all of the overlap is still to come. A pair that passes there needs no other.
     room = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("b_at")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
-    rest = (member.join(others, "gram").where((F.col("root") < F.col("other")) & fits & room)
-            .select(F.col("doc_id").alias("a"), "b").distinct().join(star, ["a", "b"], "left_anti"))
-    more = _compare(rest, outlines, docs, words, level, percent)
-    roots = connected_components(links.union(more))
+    pair = [F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")]
+    tried = durable(shared.select("doc_id", "n", F.col("pivot").alias("b"), F.col("pivot_n").alias("m"))
+                    .where(fits & (F.col("doc_id") != F.col("b"))).select(pair).distinct())
+    roots = connected_components(_compare(tried, outlines, docs, words, level, percent))
+
+    for some in (*MEMBERS, None):
+        member = (shared.select("gram", "doc_id", "n", "at").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select("gram", "doc_id", "n", "at", F.coalesce("root", "doc_id").alias("root")))
+        mixed = member.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+        member = durable(member.join(mixed.where("low < high").drop("high"), "gram"))
+        if member.isEmpty():
+            break
+        other = [F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("b_at"), F.col("root").alias("other")]
+        if some:  # the same texts in each group, as far as their share allows
+            part = F.pmod(F.xxhash64("doc_id", F.lit(some)), F.lit(1 << 20)) * F.col("size") < some << 20
+            others, apart = member.where((F.col("root") == F.col("low")) & part), F.col("root") != F.col("other")
+        else:
+            others, apart = member.where(F.col("root") != F.col("low")), F.col("root") < F.col("other")
+        new = durable(member.join(others.select("gram", *other), "gram").where(apart & fits & room).select(pair).distinct().join(tried, ["a", "b"], "left_anti"))
+        links = _compare(new, outlines, docs, words, level, percent)
+        roots, tried = connected_components(roots.select("node", "root").union(links)), tried.union(new)
     return (named.join(roots.withColumnRenamed("node", "same_as"), "same_as", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "same_as", "doc_id").alias("component_id")))
