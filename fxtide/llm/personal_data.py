@@ -2,8 +2,8 @@
 
 What the patterns find are seeds. The words around seeds make context
 patterns; other identifier-like strings are instances without a kind. Contexts
-and instances form a graph: a context is as good as the share of its instances
-that are known to be of one kind, an instance as good as its contexts say. A
+and instances form a graph: a context is as good as the share of one kind among
+its known instances, an instance as good as its contexts say. A
 few rounds of scoring carry confidence along the graph, and instances in
 contexts of high confidence are reported too.
 """
@@ -26,10 +26,11 @@ ROUNDS = 3
 #: Different seeds that a context needs, and the confidence from which it discovers others.
 SUPPORT = 5
 CONFIDENCE = 0.9
+#: The share of a context's instances that must be known, lest a few seeds speak for any string there.
+KNOWN = 0.5
 
 # Strings that may identify somebody: with a digit or an @, at least seven characters long.
 _LOOSE = re.compile(r"[^\s\"'<>,;]*[0-9@][^\s\"'<>,;]*")
-_BEFORE = re.compile(r"(\S+)\s+(\S+)\s*$")
 _SCAN = ("row long, doc_id long, base string, "
          "seen array<struct<kind: string, start: int, stop: int, context: string, instance: string>>")
 _SEEN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("context", pa.string()),
@@ -38,8 +39,12 @@ _SEEN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop
 
 def _context(text: str, start: int) -> str | None:
     """The two words before a place, in lower case, on the same line or not."""
-    found = _BEFORE.search(text[max(0, start - 80):start])
-    return f"{found[1]} {found[2]}".lower() if found else None
+    size = 80
+    while True:
+        words = text[max(0, start - size):start].rsplit(None, 2)
+        if len(words) == 3 or size >= start:  # else the first word may be cut
+            return " ".join(words[-2:]).lower() if len(words) > 1 else None
+        size *= 8
 
 
 def _seen(text: str, base: list) -> list[dict]:
@@ -89,8 +94,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         support = (graph.join(known, "instance").groupBy("context", "kind")
                    .agg(F.sum("score").alias("score"), F.count("seed").alias("seeds")))
         sizes = graph.groupBy("context").agg(F.count("*").alias("n"))
-        good = (support.where(F.col("seeds") >= SUPPORT).join(sizes, "context")
-                .select("context", "kind", (F.col("score") / F.col("n")).alias("score")).where(F.col("score") >= CONFIDENCE))
+        every = support.groupBy("context").agg(F.sum("score").alias("known"))
+        good = (support.where(F.col("seeds") >= SUPPORT).join(every, "context").join(sizes, "context")
+                .where(F.col("known") >= KNOWN * F.col("n"))
+                .select("context", "kind", (F.col("score") / F.col("known")).alias("score")).where(F.col("score") >= CONFIDENCE))
         learned = (graph.where("seed is null").join(good, "context").groupBy("instance", "kind")
                    .agg(F.avg("score").alias("score")))
         known = durable(known.where(F.col("score") == 1.0).union(learned))

@@ -22,8 +22,9 @@ from fxtide.llm.common import durable
 from fxtide.llm.spans import ASSIGN, covered, secret_spans, written
 
 KINDS = ("assign", "access", "hex", "unnamed")
-#: From so many owners on, a secret counts as a copied example.
+#: From so many owners on, a secret counts as a copied example; two are enough if it stands in so many repositories.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 5
 #: Bits of entropy per character from which a long string without a name looks random.
 RANDOM_BITS = 3.5
 
@@ -82,7 +83,8 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     places = seen.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))  # a copied secret shrinks to its places
     spread = (places.groupBy("hash", "owner").agg(F.count("*").alias("repositories")).groupBy("hash")
               .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    judged = seen.join(spread, "hash").withColumn("example", F.col("owners") >= EXAMPLE_OWNERS)
+    judged = seen.join(spread, "hash").withColumn(
+        "example", (F.col("owners") >= EXAMPLE_OWNERS) | ((F.col("owners") == 2) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)))
     unnamed = F.col("span").startswith("unnamed")
     kept = judged.where(~unnamed | (F.col("owners") == 1))
     kind = F.array_position(F.array(*map(F.lit, KINDS)), F.split("span", ":")[0])

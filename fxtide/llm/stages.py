@@ -45,18 +45,21 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """All documents, with secrets that are no widely copied examples blanked
     out and ``n_chars`` set to the new length."""
     found = secret_scan.find_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
-    live = found.where(F.size("live") > 0).select("doc_id", "live")
+    live = found.where(F.size("live") > 0).select(F.col("doc_id").alias("id"), "live")
+    # A document's own columns stay in one struct, so that none can be taken for those of this stage.
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).join(live, "id", "left")
+    text = F.col("row").getField("text")
     # Spans may overlap: each continues the text from the end of what is already written.
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     cut = F.aggregate("live", start, lambda done, s: F.when(s["start"] >= done["at"], F.struct(
-        F.concat(done["text"], F.substring("text", done["at"] + 1, s["start"] - done["at"]), F.lit(BLANK)).alias("text"),
+        F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(BLANK)).alias("text"),
         s["stop"].alias("at"))).otherwise(F.struct(done["text"].alias("text"), F.greatest(done["at"], s["stop"]).alias("at"))))
-    joined = docs.join(live, "doc_id", "left").withColumn("cut", cut)
-    text = F.when(F.col("live").isNull(), F.col("text")).otherwise(F.concat("cut.text", F.expr("substring(text, cut.at + 1)")))
-    new = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        new = new.withColumn("n_chars", F.when(F.col("live").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long"))
-    return new.select(docs.columns)
+    rows = rows.withColumn("cut", cut).withColumn("text", F.when(F.col("live").isNull(), text).otherwise(
+        F.concat("cut.text", F.substring(text, F.col("cut.at") + 1, F.length(text)))))
+    changed = {"text": F.col("text"),
+               "n_chars": F.when(F.col("live").isNull(), F.col("row").getField("n_chars")).otherwise(F.length("text")).cast("long")
+               if "n_chars" in docs.columns else None}
+    return rows.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,10 +26,12 @@ from fxtide.llm.components import connected_components
 SAMPLE = 20_000
 #: Vectors per coarse list, about, and lists at most.
 LIST_ROWS = 200
-MOST_LISTS = 512
+MOST_LISTS = 4096
 SUBSPACES = 8
 CODEWORDS = 64
 BLOCK_ROWS = 2048
+#: Vectors whose copies for all lists that they probe leave a task together.
+PROBING_ROWS = 256
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,9 +150,7 @@ def _near_of_dim(distinct: DataFrame, n: int, cosine: float) -> DataFrame:
 
     def place(probing: bool):
         def run(batches):
-            for b in batches:
-                if not len(b):
-                    continue
+            for b in (b.iloc[k:k + PROBING_ROWS] for b in batches for k in range(0, len(b), PROBING_ROWS)):
                 x = _units(b["embedding"])
                 row, at = model.probes(x, radius) if probing else (np.arange(len(x)), _nearest(x, model.centres)[0])
                 yield b.iloc[row].assign(list=at)
