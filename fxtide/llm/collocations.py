@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxtide.llm.common import durable, splitmix
+from fxtide.llm.common import bit_table, durable, in_table, splitmix
 from fxtide.llm.words import blocks, numbered_words
 
 #: Each shard is mined by many tasks; more shards would lower the support and give more candidates.
@@ -88,21 +88,6 @@ def _scan(docs: DataFrame, look: Callable[[_Words], Iterator[pa.RecordBatch]], s
     return docs.mapInArrow(run, schema)
 
 
-def _marks(hashes: DataFrame) -> np.ndarray:
-    """A table of bits, set for the ``hash`` of each row; its size is fixed."""
-    bit = F.col("hash").bitwiseAND((1 << MARK_BITS) - 1)
-    rows = hashes.select(F.shiftright(bit, 6).alias("slot"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
-    found = rows.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(1 << MARK_BITS - 6, np.int64)
-    table[found["slot"].to_numpy()] = found["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
-def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64((1 << MARK_BITS) - 1)
-    return (table[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def frequent_sequences(docs: DataFrame, support: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, words, n) of all sequences of up to ``longest`` words
     that stand at least ``support`` times in the pieces of a language's texts,
@@ -115,7 +100,7 @@ def frequent_sequences(docs: DataFrame, support: int = 30, longest: int = 4) ->
     words = durable(_scan(docs, lambda w: [w.counted(np.arange(len(w.ids)), 1)], COUNTED)
                     .groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n")))
     frequent = words.where(F.col("n") >= support)
-    marks = _marks(frequent)
+    marks = bit_table(frequent, "hash", MARK_BITS)
 
     for k in range(2, longest + 1):
         known = context.broadcast(marks)
@@ -123,7 +108,7 @@ def frequent_sequences(docs: DataFrame, support: int = 30, longest: int = 4) ->
         def mine(w: _Words) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
-            part = _marked(known.value, w.hashes(k - 1))
+            part = in_table(known.value, w.hashes(k - 1))
             found, n = np.unique(w.hashes(k)[w.whole(k) & part[:-1] & part[1:]], return_counts=True)
             shard = np.full(len(n), TaskContext.get().partitionId() % SHARDS, np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(found.view(np.int64)), pa.array(n)],
@@ -131,14 +116,14 @@ def frequent_sequences(docs: DataFrame, support: int = 30, longest: int = 4) ->
 
         mined = (_scan(docs, mine, "shard int, hash long, n long").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
                  .where(F.col("n") >= local))
-        marks = marks | _marks(mined)
+        marks = marks | bit_table(mined, "hash", MARK_BITS)
         known.destroy()
 
     known = context.broadcast(marks)
 
     def count(w: _Words) -> Iterator[pa.RecordBatch]:
         for k in range(2, longest + 1):
-            yield w.counted(np.flatnonzero(w.whole(k) & _marked(known.value, w.hashes(k))), k)
+            yield w.counted(np.flatnonzero(w.whole(k) & in_table(known.value, w.hashes(k))), k)
 
     counted = durable(_scan(docs, count, COUNTED).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
                       .where(F.col("n") >= support))

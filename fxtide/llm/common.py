@@ -82,6 +82,23 @@ def hashed_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray],
     return out
 
 
+def bit_table(df: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A table of ``2**bits`` bits, one set for the low bits of each value of a
+    long column. It is put together by Spark, and its size is fixed."""
+    place = F.col(column).bitwiseAND((1 << bits) - 1)
+    rows = df.select(F.shiftright(place, 6).alias("slot"), F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))").alias("bit"))
+    found = rows.groupBy("slot").agg(F.bit_or("bit").alias("set")).toArrow()
+    table = np.zeros(1 << bits - 6, np.int64)
+    table[found["slot"].to_numpy()] = found["set"].to_numpy()
+    return table.view(np.uint64)
+
+
+def in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the bits of unsigned ``values`` are set. Values that share their low bits can't be told apart."""
+    at = values & np.uint64(64 * len(table) - 1)
+    return (table[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def text_columns(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, text) of ``docs``; a null text reads as empty."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

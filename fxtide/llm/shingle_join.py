@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtide.llm.common import durable, hashed_counts, splitmix, text_columns
+from fxtide.llm.common import bit_table, durable, hashed_counts, in_table, splitmix, text_columns
 from fxtide.llm.components import connected_components
 
-#: Buckets (powers of two) of the tables of n-gram frequencies and of compared texts.
+#: Sizes (powers of two) of the tables of n-gram frequencies and of compared texts.
 FREQUENCY_BITS = 20
 COMPARED_BITS = 23
 #: Buckets (a power of two) of the outline by which unlike sets are told apart early.
@@ -140,17 +140,12 @@ def _compare(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, words: int,
     """Those of ``pairs`` (a, b) whose texts are similar enough."""
     pairs = durable(_near_outlines(pairs, outlines, percent))
 
-    def ids(batch: pa.RecordBatch) -> np.ndarray:
-        return splitmix(np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]).view(np.uint64))
-
-    compared = docs.sparkSession.sparkContext.broadcast(np.packbits(hashed_counts(pairs, ids, COMPARED_BITS) > 0))
-    mask = np.uint64((1 << COMPARED_BITS) - 1)
+    both = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    compared = docs.sparkSession.sparkContext.broadcast(bit_table(both, "id", COMPARED_BITS))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = splitmix(batch["doc_id"].to_numpy().view(np.uint64)) & mask
-            hit = compared.value[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1
-            rows = batch.filter(pa.array(hit.astype(bool)))
+            rows = batch.filter(pa.array(in_table(compared.value, batch["doc_id"].to_numpy().view(np.uint64))))
             out = [ordered_set(shingles(t.as_buffer().to_pybytes(), words), level.value).tobytes() for t in rows["text"]]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(out, pa.binary())], names=["doc_id", "grams"])
 
