@@ -380,14 +380,21 @@ def late_ticks_report(spark: SparkSession, data_dir: str, delay_ms: int = 60_000
 # ---------------------------------------------------------------- search index
 
 
-def scan_rate_indexes(spark: SparkSession, data_dir: str, prefix: str = series.INDEX_PREFIX) -> DataFrame:
-    """Every index matching ``crypto-rates*`` as one table, with parsed time."""
+def _indexed_documents(spark: SparkSession, data_dir: str, prefix: str = series.INDEX_PREFIX) -> DataFrame:
     return series.scan_indexes(read_table(spark, data_dir, DOCUMENTS), prefix)
 
 
+def scan_rate_indexes(spark: SparkSession, data_dir: str, prefix: str = series.INDEX_PREFIX) -> DataFrame:
+    """Every index matching ``crypto-rates*`` as one table, with parsed time.
+    An index holds one document under an id, so an export written twice counts
+    once. Statistics over documents read an export without repeats and save
+    the shuffle that this takes."""
+    return _indexed_documents(spark, data_dir, prefix).dropDuplicates(["index_name", "doc_id"])
+
+
 def explode_rate_points(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """Long-form points, one per document and symbol."""
-    return series.explode_points(scan_rate_indexes(spark, data_dir), symbols)
+    return series.explode_points(_indexed_documents(spark, data_dir), symbols)
 
 
 def bucket_rate_sums(spark: SparkSession, data_dir: str, width_ms: int = 3_600_000,
@@ -439,7 +446,7 @@ def date_histogram_counts(spark: SparkSession, data_dir: str, width_ms: int = 3_
                           by_currency: bool = False, start_ms: int | None = None,
                           end_ms: int | None = None) -> DataFrame:
     """Search documents per fixed-width time bucket, optionally per currency."""
-    docs = scan_rate_indexes(spark, data_dir).withColumn("t_ms", F.unix_millis(F.col("ts")))
+    docs = _indexed_documents(spark, data_dir).withColumn("t_ms", F.unix_millis(F.col("ts")))
     docs = series.in_range(docs, "t_ms", start_ms, end_ms)
     currency = F.col("currency") if by_currency else F.lit(None).cast("string")
     return (
@@ -452,7 +459,7 @@ def date_histogram_counts(spark: SparkSession, data_dir: str, width_ms: int = 3_
 def auto_interval_width(spark: SparkSession, data_dir: str, start_ms: int | None = None,
                         end_ms: int | None = None, target: int = 50) -> DataFrame:
     """The dashboard's automatic bucket width for a time range."""
-    docs = scan_rate_indexes(spark, data_dir).select(F.unix_millis(F.col("ts")).alias("t_ms"))
+    docs = _indexed_documents(spark, data_dir).select(F.unix_millis(F.col("ts")).alias("t_ms"))
     lo, hi = start_ms, end_ms
     if lo is None or hi is None:
         b = series.time_bounds(docs.where(F.col("t_ms").isNotNull()), "t_ms")
@@ -468,7 +475,7 @@ def auto_interval_width(spark: SparkSession, data_dir: str, start_ms: int | None
 def rate_dashboard(spark: SparkSession, data_dir: str, start_ms: int | None = None,
                    end_ms: int | None = None, width_ms: int | None = None) -> DataFrame:
     """The six dashboard panels over the search documents."""
-    docs = scan_rate_indexes(spark, data_dir).select(
+    docs = _indexed_documents(spark, data_dir).select(
         restrict_symbols(F.col("rates"), series.PANEL_SYMBOLS).alias("rates"),
         F.unix_millis(F.col("ts")).alias("t_ms"))
     docs = series.keep(series.in_range(docs, "t_ms", start_ms, end_ms))
@@ -492,14 +499,14 @@ def index_day_counts(spark: SparkSession, data_dir: str, prefix: str = series.IN
 
 def duplicate_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search documents indexed more than once under different ids."""
-    return reports.duplicate_documents(scan_rate_indexes(spark, data_dir))
+    return reports.duplicate_documents(_indexed_documents(spark, data_dir))
 
 
 def compact_search_indexes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-index all matching indexes into one index without copies, under
     ids derived from content; the compacted index is written to ``out_dir``
     and read back."""
-    scanned = scan_rate_indexes(spark, data_dir)
+    scanned = _indexed_documents(spark, data_dir)
     compacted = reports.compact_documents(scanned)
     folder = out_dir or run_folder(spark, "compacted-index")
     compacted.write.mode("overwrite").parquet(folder)
