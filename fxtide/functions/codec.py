@@ -221,6 +221,12 @@ def response_rates(body: Column) -> Column:
     )
 
 
+def answered_currency(body: Column) -> Column:
+    """``data.currency`` of an API response body; null unless it is text."""
+    v = F.try_parse_json(body)
+    return F.when(_json_type(v, "$.data.currency") == "STRING", F.variant_get(v, "$.data.currency", "string"))
+
+
 def encode_key(currency: Column) -> Column:
     """Message key: the JSON object ``{"currency": currency}``."""
     return F.to_json(F.struct(currency.alias("currency")))

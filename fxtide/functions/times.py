@@ -49,6 +49,12 @@ def iso_instant(ms: Column) -> Column:
     return F.when(day.isNotNull(), F.concat(head, tail))
 
 
+def last_instant_before(ms: Column) -> Column:
+    """The last nanosecond before an instant, as UTC ISO-8601 text: the end of a
+    range that holds all before it whether or not ends belong to ranges."""
+    return F.concat(F.substring(iso_instant(floor_to(ms - 1, 1000)), 1, 19), F.format_string(".%03d999999Z", F.pmod(ms - 1, F.lit(1000)).cast("int")))
+
+
 def parse_iso_instant(text: Column) -> Column:
     """Read ISO-8601 text with ``Z`` or a numeric offset, with or without a
     fraction, as a TIMESTAMP; null when unreadable.

@@ -14,16 +14,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtide.functions.codec import encode_key
+from fxtide.functions.codec import answered_currency, encode_key
 from fxtide.functions.maps import restrict_symbols
 from fxtide.functions.text import MEASUREMENT, line_protocol, summary_text, tick_text
-from fxtide.functions.times import iso_instant, parse_iso_instant, utc_day
+from fxtide.functions.times import iso_instant, last_instant_before, parse_iso_instant, utc_day
 from fxtide.operators import fold as folds
 from fxtide.operators.ordered import key_by
-from fxtide.operators import balance, history, points, repair, reports, series, ticks
-from fxtide.sinks.files import load_batch, loaded_table, write_messages, write_text
+from fxtide.operators import balance, history, levels, points, recovery, repair, reports, retention, series, ticks
+from fxtide.sinks.files import append_new, load_batch, loaded_table, write_messages, write_text
 from fxtide.sinks.folders import holds_data, run_folder
-from fxtide.sinks.http import FolderTransport, index_documents, write_lines
+from fxtide.sinks.http import FolderTransport, delete_documents, delete_points, index_documents, write_lines
 from fxtide.sources import csv_lines, point_log, responses
 from fxtide.sources.landing import read_table, table_path
 from fxtide.sources.topic import (
@@ -182,6 +182,45 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(folder)
 
 
+def recover_rejected_ticks(spark: SparkSession, data_dir: str, root: str | None = None, topic: str = "fx_ticks",
+                           servers: str | None = None) -> DataFrame:
+    """Repair the rejected messages whose meaning is still clear, publish them
+    again and set the others aside in the table ``<root>/quarantine``. Returns
+    the repaired ticks with the reason that each was rejected for.
+
+    Positions already published stand in ``<root>/published`` (in message shape),
+    so another run over the same ``root`` publishes only what is new. The broker
+    gets the messages before they are noted there: a run stopped in between sends
+    them again."""
+    root = root or run_folder(spark, "recovered-ticks")
+    rejected = ticks.checked_ticks(read_landed_topic(spark, data_dir, RATE_TOPIC), keep_value=True, where=~F.col("valid"))
+    found = run_folder(spark, "rejected-ticks")
+    recovery.repair_ticks(rejected).write.parquet(found)
+    judged = spark.read.parquet(found)
+    good = judged.where("repaired").drop("value", "repaired")
+    published, position = f"{root}/published", ticks.TICK_POSITION
+    msgs = responses.encode(good.drop("topic").withColumn("topic", F.lit(topic))).select(
+        *position, F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    if servers:
+        sent = holds_data(spark, published)
+        new = msgs.join(spark.read.parquet(published).select(*position), position, "left_anti") if sent else msgs
+        write_messages(new, topic, servers=servers)
+    append_new(msgs, published, position)
+    append_new(judged.where(~F.col("repaired")).select(*position, "value", "reason"), f"{root}/quarantine", position)
+    return good.select("src_partition", "seq", "currency", "rates", "timestamp", "reason")
+
+
+def suspect_rates(spark: SparkSession, data_dir: str, n: int = 5, threshold: float = 0.2) -> DataFrame:
+    """Rates that jump away from their symbol's level and straight back."""
+    return levels.suspect_rates(valid_rate_ticks(spark, data_dir), n, threshold)
+
+
+def symbol_risk_report(spark: SparkSession, data_dir: str, symbols: Sequence[str] = WATCHED_SYMBOLS) -> DataFrame:
+    """Per currency and symbol the swings of its hourly price, how closely it
+    follows BTC and its worst fall from a peak."""
+    return levels.symbol_risk(valid_rate_ticks(spark, data_dir), symbols).withColumnRenamed("market_correlation", "btc_correlation")
+
+
 def currency_bucket_counts(spark: SparkSession, data_dir: str, width_ms: int = 3_600_000) -> DataFrame:
     """Valid ticks per currency and bucket."""
     return reports.currency_bucket_counts(valid_rate_ticks(spark, data_dir), width_ms)
@@ -567,6 +606,39 @@ def repair_stores_from_topic(spark: SparkSession, data_dir: str, root: str | Non
     return missing.select("currency", "timestamp", "rates", "missing_symbols", "document_missing")
 
 
+def _timeseries_store(spark: SparkSession) -> dict[str, str]:
+    """Organisation, bucket and token from the session's settings."""
+    conf = spark.conf
+    return {"org": conf.get("spark.fxtide.timeseries.org", "rates"), "bucket": conf.get("spark.fxtide.timeseries.bucket", "crypto"),
+            "token": conf.get("spark.fxtide.timeseries.token", "")}
+
+
+def downsample_old_points(spark: SparkSession, data_dir: str, keep_days: int = 7, now_ms: int | None = None,
+                          base_url: str | None = None, transport=None) -> DataFrame:
+    """Replace the store's points older than ``keep_days`` by hourly summaries
+    and return all that it holds afterwards.
+
+    ``now_ms`` defaults to the newest request of the write log. Summaries go to a
+    measurement of their own; the old points are deleted, in one request, only
+    once all of them are stored. Without a store URL the requests are recorded
+    in a folder."""
+    log = read_table(spark, data_dir, POINT_LOG)
+    if now_ms is None:
+        now_ms = log.agg(F.unix_millis(F.max("sent_at"))).first()[0] or 0
+    until = retention.cutoff(F.lit(now_ms), keep_days)
+    folder = run_folder(spark, "downsampled-points")
+    retention.downsample(retention.as_kept(upsert_timeseries_points(spark, data_dir)), until).write.parquet(folder)
+    kept = spark.read.parquet(folder)
+    store, url = _timeseries_store(spark), base_url or "http://timeseries.invalid"
+    if transport is None and base_url is None:
+        transport = FolderTransport(run_folder(spark, "timeseries-requests"))
+    write_lines(retention.summary_lines(kept, f"{MEASUREMENT}_hourly"), url, **store, transport=transport)
+    old = spark.range(1).select(F.lit("1970-01-01T00:00:00Z").alias("start"), last_instant_before(until).alias("stop"),
+                                F.lit(f'_measurement="{MEASUREMENT}"').alias("predicate"))
+    delete_points(old, url, **store, transport=transport)
+    return kept
+
+
 def load_points_relational(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            batch_id: int | str = 0) -> DataFrame:
     """Load the stored points into a relational table in long form; a batch
@@ -657,6 +729,39 @@ def publish_rate_messages(spark: SparkSession, data_dir: str, topic: str = "fx_t
     return msgs.select("response_id", "currency", "rates", "timestamp", "key", "value")
 
 
+def correct_mislabelled_ticks(spark: SparkSession, data_dir: str, symbols: Sequence[str] = WATCHED_SYMBOLS,
+                              topic: str = "fx_ticks", servers: str | None = None, transport=None,
+                              timeseries_url: str | None = None, search_url: str | None = None) -> DataFrame:
+    """Find ticks published under another currency than the API answered for,
+    publish them under the right one and remove the wrong ones from both stores.
+
+    They are removed after they are published, so a stop loses none. Where a
+    correctly labelled tick has the same currency and time, the stores can't tell
+    the two apart and keep what they hold. Without the stores' URLs the requests
+    are recorded in a folder."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts
+    polls = _responses(spark, data_dir).withColumn("answer", answered_currency(F.col("body")))
+    narrowed = responses.keep_symbols(responses.extract_rates(polls, ["answer"]), symbols)
+    folder = run_folder(spark, "judged-labels")
+    recovery.judge_labels(responses.stamp(narrowed, extra=["answer"])).where(F.size("rates") > 0).write.parquet(folder)
+    judged = spark.read.parquet(folder)
+    found = judged.where("mislabelled").drop("mislabelled")
+    write_messages(responses.encode(found.withColumnRenamed("right_currency", "currency")), topic, servers=servers,
+                   folder=None if servers else run_folder(spark, "published-messages"))
+    key = ["wrong_currency", "timestamp"]
+    wrong = found.select(*key).distinct().join(judged.where(~F.col("mislabelled")).select(*key), key, "left_anti")
+    time, quoted = F.col("timestamp"), F.regexp_replace("wrong_currency", r'(["\\])', r"\\$1")
+    ranges = wrong.select(iso_instant(time).alias("start"), last_instant_before(time + 1).alias("stop"),
+                          F.concat(F.lit(f'_measurement="{MEASUREMENT}" AND currency="'), quoted, F.lit('"')).alias("predicate"))
+    recorded = transport or FolderTransport(run_folder(spark, "removal-requests"))
+    delete_points(ranges, timeseries_url or "http://timeseries.invalid", **_timeseries_store(spark),
+                  transport=transport if timeseries_url else recorded)
+    delete_documents(wrong.select(F.col("wrong_currency").alias("currency"), iso_instant(time).alias("timestamp")),
+                     search_url or "http://search.invalid", "crypto-rates", spark.conf.get("spark.fxtide.search.auth", None),
+                     transport=transport if search_url else recorded)
+    return found
+
+
 def skipped_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of what becomes of every landed row in the jobs that
     publish responses, store rate ticks and summarize scalar ticks."""
