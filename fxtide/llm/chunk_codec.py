@@ -3,7 +3,7 @@
 A rolling hash cuts each text where its content says so, so equal passages
 are cut alike wherever they stand. A chunk that several texts share is encoded
 in one of them, its owner, and the others take over its ids; equal texts are
-encoded as one. Where chunks meet, the cut may lie inside a
+encoded as one. Texts that share nothing are encoded where they are read. Where chunks meet, the cut may lie inside a
 word: there the text from the last white space before the cut to the first
 one after it is encoded anew, and further if a side has no white space. The
 vocabulary merges nothing across white space, so the joined ids agree
@@ -22,11 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtide.llm.common import durable, splitmix, text_columns
+from fxtide.llm.common import bit_table, durable, in_table, splitmix, text_columns
 from fxtide.llm.encoding import encoder
 
 #: A cut follows about every 2**CUT_BITS-th byte.
 CUT_BITS = 9
+#: Size (a power of two) of the table that marks texts with shared chunks. Where it is full, more texts are shuffled than need be.
+SHARING_BITS = 24
+#: Results of texts without shared chunks that a task keeps at most, for copies that follow.
+_KEPT_RESULTS = 50_000
 
 _GEAR = splitmix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _SPACE = np.zeros(256, bool)
@@ -116,13 +120,33 @@ def encode_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     Repeated rows are kept.
     """
     docs = text_columns(docs)
+    chunks = durable(_shared_chunks(docs))
+    number = F.conv(F.hex(F.substring("text_key", 1, 7)), 16, 10).cast("long")
+    marks = docs.sparkSession.sparkContext.broadcast(bit_table(chunks.select(number.alias("text")), "text", SHARING_BITS))
+
+    def split(batch: pa.RecordBatch, sharing: bool) -> Iterator[tuple[int | None, bytes, bytes]]:
+        """Id, key and bytes of the texts that may have shared chunks, or of the others."""
+        texts = [t.as_buffer().to_pybytes() for t in batch["text"]]
+        keys = [_key(t) for t in texts]
+        marked = in_table(marks.value, np.array([int.from_bytes(k[:7], "big") for k in keys], np.uint64))
+        return (row for row, m in zip(zip(batch["doc_id"].to_pylist(), keys, texts), marked) if m == sharing)
+
+    def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, digests, known = encoder(vocabulary).ids, _digests(vocabulary), {}
+        for batch in batches:
+            rows = []
+            for doc_id, key, data in split(batch, False):
+                if key not in known:
+                    if len(known) == _KEPT_RESULTS:
+                        known.clear()
+                    known[key] = digests(_short(ids(data.decode())))
+                rows.append((doc_id, *known[key]))
+            yield _table(rows, {"doc_id": pa.int64()} | {k: _PARTS[k] for k in ("n_tokens", "ids_sha256", "decoded_sha256")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {}
-            for t in batch["text"]:
-                data = t.as_buffer().to_pybytes()
-                key = _key(data)
+            for _, key, data in split(batch, True):
                 if key not in found:
                     found[key] = zlib.compress(data, 1)
             yield _table(list(found.items()), {"text_key": pa.binary(), "data": pa.binary()})
@@ -159,7 +183,7 @@ def encode_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
                                      None, None, None))
             yield _table(rows, _PARTS)
 
-    parts = durable(texts.join(_shared_chunks(docs), "text_key", "left")
+    parts = durable(texts.join(chunks, "text_key", "left")
                     .mapInArrow(encode, "text_key binary, part int, chunk binary, ids binary, " + _RESULT))
     lent = parts.where(F.col("text_key").isNull()).select("chunk", "ids").dropDuplicates(["chunk"])
     still_open = parts.where(F.col("part").isNotNull())
@@ -178,10 +202,10 @@ def encode_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [_key(t.as_buffer().to_pybytes()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.binary())], names=["doc_id", "text_key"])
+            yield _table([row[:2] for row in split(batch, True)], {"doc_id": pa.int64(), "text_key": pa.binary()})
 
     result = ["text_key", "n_tokens", "ids_sha256", "decoded_sha256"]
     done = (parts.where(F.col("n_tokens").isNotNull()).select(result)
             .unionByName(joined.mapInArrow(finish, "text_key binary, " + _RESULT)))
-    return docs.mapInArrow(name, "doc_id long, text_key binary").join(done, "text_key").drop("text_key")
+    return (docs.mapInArrow(name, "doc_id long, text_key binary").join(done, "text_key").drop("text_key")
+            .unionByName(docs.mapInArrow(encode_alone, "doc_id long, " + _RESULT)))
