@@ -109,6 +109,19 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in vector_copies.near_vectors(df).collect()} == want
 
 
+def test_each_vector_is_stored_in_one_small_block(spark, monkeypatch):
+    """However many lists vectors probe, here made-up ones all around, none is copied for them."""
+    monkeypatch.setattr(vector_copies, "BLOCK_ROWS", 100)
+    x = np.random.default_rng(4).normal(size=(3000, 16))
+    x[1000:2000] = x[0] + x[1000:2000] / 100  # a third of them in one list
+    rows = [(k % 2, k, 1, v.tolist()) for k, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "label int, id long, copies long, embedding array<double>")
+    model = vector_copies.Quantiser.learn(vector_copies._units(x), 20)
+    blocks = vector_copies._blocks(df, len(x), model, 0.2).select("id", "reach").collect()
+    assert sorted(k for b in blocks for k in b.id) == list(range(3000))
+    assert max(len(b.id) for b in blocks) < 200 and max(len(b.reach) for b in blocks) > 10
+
+
 def test_top_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_scores, "BLOCK_ROWS", 100)
     rows, df = _vectors(spark)
