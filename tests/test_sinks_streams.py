@@ -234,6 +234,17 @@ def test_window_state_emits_closed_windows_across_batches(spark, scratch):
     assert sorted(k[1] - base for k in everything) == [0, 300_000, 600_000, 1_200_000]
 
 
+def test_a_recorded_request_is_split_once_for_all_its_documents(spark, scratch, capsys):
+    sources = [f'{{"made_up":{k}}}' for k in range(300)]
+    body = bulk_body([("rates", f"d{k}", s) for k, s in enumerate(sources)])
+    FolderTransport(f"{scratch}/search")("http://search.invalid/_bulk", {}, body)
+    index = streams.recorded_index(spark, f"{scratch}/search")
+    assert {r.doc_id: r.source for r in index.collect()} == {f"d{k}": s for k, s in enumerate(sources)}
+    index.explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "split(" in plan and not [line for line in plan.splitlines() if "lambdafunction" in line and "split(" in line]
+
+
 def test_console_prints_the_returned_lines(spark, small_dir, scratch, capsys):
     msgs = spark.read.parquet(f"{small_dir}/rate_messages.parquet")
     msgs.repartition(2, F.rand(1)).write.parquet(f"{scratch}/rate_messages.parquet")  # copies of a message in both files
