@@ -1,15 +1,15 @@
 """Score the quality of texts by pairwise preferences (Bradley-Terry).
 
 A text's strength is a weighted sum of measures of its characters and words.
-The weights are learned from pairs of one good and one poor labelled text: the
-chance that the good one is preferred is the logistic function of the
+The weights are learned from all pairs of one good and one poor labelled text:
+the chance that the good one is preferred is the logistic function of the
 difference of strengths. The threshold between good and poor is the quantile
-of the labelled strengths that the share of poor ones among all labels gives.
+of all labelled strengths that the share of poor ones among them gives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtide.llm.common import text_columns
+from fxtide.llm.common import durable, text_columns
 
-#: Labelled texts that the weights are learned from, at most, for each label.
-LABELLED_ROWS = 10_000
-#: Preference pairs that they are put into.
-PAIRS = 100_000
+#: Steps of strength in which texts are put together for the count of pairs, and their width.
+STEPS = 256
+STEP = 0.25
 
 _GROUPS = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "stops": b".,;:?'\"()-", "shout": b"!",
            "bars": b"|", "symbols": b"#$%&*+/<=>@[\\]^_`{}~", "lines": b"\n", "spaces": b" \t\r"}
@@ -61,29 +60,82 @@ class Preference:
         return 1 / (1 + np.exp(-np.clip(strength, -50, 50)))
 
 
-def learn_preferences(rows: np.ndarray, good: np.ndarray, share: float | None = None, pairs: int = PAIRS) -> Preference:
-    """Fit by Newton's method on the logistic loss of feature differences.
-    ``share`` is that of good texts where ``rows`` are a sample with another
-    one. If all labels are alike, every text scores on the side of that label."""
-    width = rows.shape[1]
-    middle, spread = (rows.mean(0), rows.std(0) + 1e-6) if len(rows) else (np.zeros(width), np.ones(width))
-    if good.all() or not good.any():
-        return Preference(middle, spread, np.zeros(width), -1.0 if good.all() else 1.0)
-    x = (rows - middle) / spread
-    rng = np.random.default_rng(7)
-    diff = x[rng.choice(np.flatnonzero(good), pairs)] - x[rng.choice(np.flatnonzero(~good), pairs)]
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array(batch["measures"].flatten()).reshape(batch.num_rows, -1)
+
+
+def _total(known: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what ``part`` gives for all rows (measures, good), added up
+    by the tasks; its size doesn't depend on the number of rows."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(part(_rows(b), np.array(b["good"])) for b in batches if b.num_rows)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
+
+    return known.mapInArrow(add, "total binary").rdd.map(lambda r: np.frombuffer(r.total)).treeAggregate(0.0, np.add, np.add)
+
+
+def _by_step(x: np.ndarray, good: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """For each label and step of strength: how many texts, the sum of their measures, and that of the products of these."""
+    at = np.clip(np.floor(x @ w / STEP) + STEPS // 2, 0, STEPS - 1).astype(np.int64) + STEPS * good
+    order = np.argsort(at, kind="stable")
+    at, x = at[order], x[order]
+    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    every = np.c_[np.ones(len(x)), x, (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)]
+    out = np.zeros((2 * STEPS, every.shape[1]))
+    out[at[first]] = np.add.reduceat(every, first)
+    return out.ravel()
+
+
+def _strength_at(known: DataFrame, strength: Callable[[np.ndarray], np.ndarray], k: int, n: int) -> float:
+    """The middle between the ``k``-th and the next of ``n`` strengths in order, exactly."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                yield pa.RecordBatch.from_pydict({"strength": strength(_rows(b))})
+
+    strengths = durable(known.mapInArrow(run, "strength double"))
+    # Only strengths close to that place are put in order.
+    around = [max(0.0, k / n - 1e-3), min(1.0, k / n + 1e-3)]
+    low, high = strengths.agg(F.percentile_approx("strength", around, 10_000)).first()[0]
+    below = strengths.where(F.col("strength") < low).count()
+    near = strengths.where(F.col("strength").between(low, high)).groupBy("strength").count().orderBy("strength").toArrow()
+    places = np.searchsorted(below + np.cumsum(near["count"].to_numpy()), [k, k + 1])
+    return float(near["strength"].to_numpy()[np.minimum(places, len(near) - 1)].mean())
+
+
+def learn_preferences(known: DataFrame) -> Preference | None:
+    """Fit to all rows of ``known`` (measures, good) by Newton's method on the
+    logistic loss of the differences of all pairs; None without rows.
+
+    Texts of nearly equal strength are put together for it, so that pairs need
+    not be listed. If all labels are alike, every text scores on the side of
+    that label."""
+    sums = _total(known, lambda rows, good: np.r_[good.sum(), len(good), rows.sum(0), (rows * rows).sum(0)])
+    if not np.ndim(sums):
+        return None
+    good, n, width = int(sums[0]), int(sums[1]), len(sums) // 2 - 1
+    middle = sums[2:2 + width] / n
+    spread = np.sqrt(np.maximum(sums[2 + width:] / n - middle**2, 0)) + 1e-6
+    if good in (0, n):
+        return Preference(middle, spread, np.zeros(width), -1.0 if good else 1.0)
     w = np.zeros(width)
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(diff @ w, -50, 50)))
-        slope = diff.T @ (1 - p) / pairs - 1e-3 * w
-        bend = (diff * (p * (1 - p))[:, None]).T @ diff / pairs + 1e-3 * np.eye(width)
-        w += np.linalg.solve(bend, slope)
-    strength, share = x @ w, good.mean() if share is None else share
-    # Each text stands for as many as its label has in all; the quantile is that of all labelled texts.
-    order = np.argsort(strength, kind="stable")
-    below = np.cumsum(np.where(good, share / good.mean(), (1 - share) / (1 - good.mean()))[order]) / len(good)
-    k = int(np.clip(np.searchsorted(below, 1 - share + 1e-9), 1, len(good) - 1))
-    return Preference(middle, spread, w, float(strength[order][k - 1:k + 1].mean()))
+        steps = _total(known, lambda rows, good, w=w: _by_step((rows - middle) / spread, good, w)).reshape(2, STEPS, -1)
+        (n0, x0, xx0), (n1, x1, xx1) = ((s[:, 0], s[:, 1:1 + width], s[:, 1 + width:]) for s in (s[s[:, 0] > 0] for s in steps))
+        m0, m1 = x0 @ w / n0, x1 @ w / n1
+        p = 1 / (1 + np.exp(-np.clip(m1[:, None] - m0, -50, 50)))
+        pairs, v = good * (n - good), p * (1 - p)
+        # Within a step, chances change evenly with strength.
+        off0, off1 = (xx.reshape(-1, width, width) @ w - m[:, None] * x for xx, m, x in ((xx0, m0, x0), (xx1, m1, x1)))
+        slope = (((1 - p) @ n0) @ x1 - (n1 @ (1 - p)) @ x0 - (v @ n0) @ off1 - (n1 @ v) @ off0) / pairs - 1e-3 * w
+        cross = x1.T @ v @ x0
+        bend = (((v @ n0) @ xx1 + (n1 @ v) @ xx0).reshape(width, width) - cross - cross.T) / pairs + 1e-3 * np.eye(width)
+        change = np.linalg.solve(bend, slope)
+        w = w + change
+        if np.abs(change).max() < 1e-4:
+            break
+    return Preference(middle, spread, w, _strength_at(known, lambda rows: (rows - middle) / spread @ w, n - good, n))
 
 
 def labelled_sample(labels: DataFrame, label: str, rows: int) -> DataFrame:
@@ -106,22 +158,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") ->
     A null text reads as empty and is scored like one; repeated rows are kept.
     Without any labels every text scores 0.73, as if all were labelled good.
     """
-    docs = text_columns(docs)
-
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b["label"], pa.array([measures(t) for t in b["text"].to_pylist()],
-                                                                    pa.list_(pa.float64()))], names=["label", "measures"])
+            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([measures(t) for t in b["text"].to_pylist()],
+                                                                     pa.list_(pa.float64()))], names=["doc_id", "measures"])
 
-    sample = (docs.join(labelled_sample(labels, label, LABELLED_ROWS), "doc_id").select("label", "text")
-              .mapInArrow(measure, "label int, measures array<double>").toArrow())
-    rows = np.array(sample["measures"].to_pylist()).reshape(-1, len(_GROUPS) + 6)
-    poor, good = label_counts(labels, label)
-    model = learn_preferences(rows, sample["label"].to_numpy() == 1, good / max(1, poor + good))
+    measured = durable(text_columns(docs).mapInArrow(measure, "doc_id long, measures array<double>"))
+    marks = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long"), (F.col(label) == 1).alias("good"))
+    model = learn_preferences(durable(measured.join(marks, "doc_id").select("measures", "good")))
+    if model is None:
+        return measured.select("doc_id", F.lit(1 / (1 + np.exp(-1.0))).alias("score"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = np.array([measures(t.as_py()) for t in b["text"]]).reshape(-1, len(_GROUPS) + 6)
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(model.scores(rows))], names=["doc_id", "score"])
+            if b.num_rows:
+                yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(model.scores(_rows(b)))], names=["doc_id", "score"])
 
-    return docs.mapInArrow(score, "doc_id long, score double")
+    return measured.mapInArrow(score, "doc_id long, score double")

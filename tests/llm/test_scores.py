@@ -74,12 +74,25 @@ def test_nearest_examples_are_exact():
     assert np.allclose(np.take_along_axis(want, index.ids[places], 1), cosines, atol=3e-6)
 
 
-def test_thresholds_follow_all_labels_not_the_sample():
+def test_thresholds_follow_all_labels_not_the_sample(spark):
     rng = np.random.default_rng(3)
-    good = np.arange(2000) % 2 == 0
-    rows = (rng.normal(size=2000) + good)[:, None]
-    even, rare = (quality.learn_preferences(rows, good, share).scores(rows) < 0.5 for share in (0.5, 0.9))
-    assert abs(even.mean() - 0.5) < 0.02 and abs(rare[good].mean() * 0.9 + rare[~good].mean() * 0.1 - 0.1) < 0.02
+    for share in (0.5, 0.9):
+        good = np.arange(2000) % 10 < 10 * share
+        rows = (rng.normal(size=2000) + good)[:, None]
+        known = spark.createDataFrame(list(zip(rows.tolist(), good.tolist())), "measures array<double>, good boolean")
+        assert (quality.learn_preferences(known).scores(rows) < 0.5).sum() == (~good).sum()
+
+
+def test_weights_come_from_all_pairs(spark):
+    """Made-up measures, against the loss over every pair written out."""
+    rng = np.random.default_rng(6)
+    good = rng.random(300) < 0.4
+    rows = rng.normal(size=(300, 3)) + good[:, None] * [1.0, 0.3, 0.0]
+    model = quality.learn_preferences(spark.createDataFrame(list(zip(rows.tolist(), good.tolist())), "measures array<double>, good boolean"))
+    x = (rows - rows.mean(0)) / rows.std(0)
+    diff = (x[good][:, None] - x[~good]).reshape(-1, 3)
+    slope = diff.T @ (1 / (1 + np.exp(diff @ model.weights))) / len(diff) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3 and model.weights[0] > 0.5
 
 
 def _vectors(spark):
