@@ -18,6 +18,8 @@ from fxtide.sinks.http import (
     read_folder_requests,
     write_lines,
 )
+from fxtide.sources.topic import stream_landed_topic
+from fxtide.streaming import jobs as sj
 
 
 class Refuse:
@@ -234,6 +236,20 @@ def test_window_state_emits_closed_windows_across_batches(spark, scratch):
     assert sorted(k[1] - base for k in everything) == [0, 300_000, 600_000, 1_200_000]
 
 
+def test_stores_are_fed_in_even_parts(spark, small_dir, scratch):
+    """A batch that comes as one part is written by several tasks."""
+    parts = []
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        sj.start_store_job(stream_landed_topic(spark, small_dir), f"{scratch}/checkpoint", lambda df: None,
+                           lambda df: parts.extend(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()),
+                           f"{scratch}/bad", "quarantine").awaitTermination()
+    finally:
+        spark.conf.unset(merging)
+    assert len(parts) == 8 and max(parts) < sum(parts) / 4
+
+
 def test_a_recorded_request_is_split_once_for_all_its_documents(spark, scratch, capsys):
     sources = [f'{{"made_up":{k}}}' for k in range(300)]
     body = bulk_body([("rates", f"d{k}", s) for k, s in enumerate(sources)])
