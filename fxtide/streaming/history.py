@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxtide.functions.times import MS_PER_DAY, floor_to
 from fxtide.operators.fold import combine_runs, fold_runs
 from fxtide.operators.history import HOUR_MS
+from fxtide.operators.moves import base_changes
 from fxtide.operators.reports import ARRIVAL
 
 KEYS = ["currency", "symbol"]
@@ -96,36 +96,6 @@ def news(points: DataFrame, newest: DataFrame) -> DataFrame:
             .where(F.col("_seen").isNull() | (F.col("timestamp") > F.col("_seen"))).drop("_seen", "_before", "reached"))
 
 
-def possible_moves(points: DataFrame, threshold: float) -> DataFrame:
-    """``points`` without those that can't raise an alert whatever the base.
-
-    In an hour whose lowest and highest rates lie within the threshold of each
-    other at most one alert is possible, and only by a rate above or below all
-    before it. Other hours keep all of their points."""
-    hour = Window.partitionBy(*KEYS, "hour_ms")
-    before = hour.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    low, high = F.min("rate").over(hour), F.max("rate").over(hour)
-    wide = (high - low) / low >= threshold * (1 - 1e-9)
-    record = F.coalesce((F.col("rate") > F.max("rate").over(before)) | (F.col("rate") < F.min("rate").over(before)), F.lit(True))
-    return points.withColumn("_keep", wide | record).where("_keep").drop("_keep")
-
-
-def _walk(threshold: float):
-    """The rates of one currency and symbol that become a base, with the base before (none for the first)."""
-    def walk(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(ARRIVAL, kind="stable")
-        base = group["base"].iloc[0]
-        base, taken, bases = None if pd.isna(base) else float(base), [], []
-        for k, rate in enumerate(group["rate"].tolist()):
-            if base is None or abs(rate - base) / base >= threshold:
-                taken.append(k)
-                bases.append(base)
-                base = rate
-        return group.iloc[taken].assign(base_rate=pd.array(bases, "Float64"))[[*KEYS, "hour_ms", *ARRIVAL, "timestamp", "rate", "base_rate"]]
-
-    return walk
-
-
 def _bases(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """All bases as the last batch to look at their hour left them."""
     known = F.lit(True) if before is None else F.col("batch_id") < before
@@ -151,9 +121,9 @@ def alert_batch(valid: DataFrame, batch_id: int, root: str, threshold: float = 0
                       .groupBy(*KEYS).agg(F.max("newest").alias("reached")))
             base = (_bases(spark, root, batch_id).join(first, KEYS).where(earlier).groupBy(*KEYS)
                     .agg(F.max_by("rate", F.struct(*ARRIVAL)).alias("base")))
-        moves = possible_moves(news(points, newest), threshold).join(base, KEYS, "left")
-        found = moves.groupBy(*KEYS).applyInPandas(_walk(threshold), BASES.removesuffix(", batch_id long"))
-        write_version(found, batch_id, f"{root}/bases")
+        fresh = news(points, newest).persist()
+        write_version(base_changes(fresh, base, threshold, KEYS), batch_id, f"{root}/bases")
+        fresh.unpersist()
         # An hour counts as looked at only once its bases are stored.
         write_version(points.groupBy(*KEYS, "hour_ms").agg(F.max("timestamp").alias("newest")), batch_id, f"{root}/hours")
         points.unpersist()
