@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxtide.sinks.folders import checkpoint_root
@@ -25,6 +25,16 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def gathered(df: DataFrame, rows: int) -> tuple[DataFrame, int]:
+    """``df`` as :func:`durable` keeps it, read by tasks of about ``rows`` rows
+    each, and how many these are. A small table that many partitions brought
+    forth then costs the steps that follow few tasks and files."""
+    seen = Observation()
+    kept = durable(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    tasks = 1 + seen.get.get("n", 0) // rows
+    return kept.coalesce(tasks), tasks
+
+
 def splitmix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every output bit depends on every input bit."""
     x = x.astype(np.uint64, copy=True)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtide.llm.common import bit_table, durable, hashed_counts, in_table, splitmix, text_columns
+from fxtide.llm.common import bit_table, durable, gathered, hashed_counts, in_table, splitmix, text_columns
 from fxtide.llm.components import connected_components
 
 #: Sizes (powers of two) of the tables of n-gram frequencies and of compared texts.
@@ -34,6 +34,8 @@ OUTLINE = 256
 
 #: Members of a class that the texts outside it are compared with, about, in one turn after the other.
 MEMBERS = (4, 32, 256)
+#: Pairs of ids that one task reads, about.
+PAIRS = 1 << 16
 
 _BYTE = splitmix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
@@ -138,7 +140,7 @@ def _near_outlines(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataF
 
 def _compare(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, words: int, level, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough."""
-    pairs = durable(_near_outlines(pairs, outlines, percent))
+    pairs, _ = gathered(_near_outlines(pairs, outlines, percent), PAIRS)
 
     both = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     compared = docs.sparkSession.sparkContext.broadcast(bit_table(both, "id", COMPARED_BITS))
@@ -216,8 +218,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     # At the first n-gram that two sets share, all of the overlap is still to come. A pair that passes there needs no other.
     room = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("b_at")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
     pair = [F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")]
-    tried = durable(shared.select("doc_id", "n", F.col("pivot").alias("b"), F.col("pivot_n").alias("m"))
-                    .where(fits & (F.col("doc_id") != F.col("b"))).select(pair).distinct())
+    tried, _ = gathered(shared.select("doc_id", "n", F.col("pivot").alias("b"), F.col("pivot_n").alias("m"))
+                        .where(fits & (F.col("doc_id") != F.col("b"))).select(pair).distinct(), PAIRS)
     roots = connected_components(_compare(tried, outlines, docs, words, level, percent))
 
     for some in (*MEMBERS, None):
@@ -233,7 +235,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
             others, apart = member.where((F.col("root") == F.col("low")) & part), F.col("root") != F.col("other")
         else:
             others, apart = member.where(F.col("root") != F.col("low")), F.col("root") < F.col("other")
-        new = durable(member.join(others.select("gram", *other), "gram").where(apart & fits & room).select(pair).distinct().join(tried, ["a", "b"], "left_anti"))
+        new, _ = gathered(member.join(others.select("gram", *other), "gram").where(apart & fits & room).select(pair).distinct()
+                          .join(tried, ["a", "b"], "left_anti"), PAIRS)
         links = _compare(new, outlines, docs, words, level, percent)
         roots, tried = connected_components(roots.select("node", "root").union(links)), tried.union(new)
     return (named.join(roots.withColumnRenamed("node", "same_as"), "same_as", "left")
