rate_move_alerts: deal the points out by hour once and read them once

Symptom: rate_move_alerts read the stored points of a batch twice and shuffled all of them again for each join and for dropping copies.
Evidence: over 1,025,100 messages the profiler counted 8,307,343 rows read, 684 MB shuffled, 41 exchanges and 3,159 CPU seconds a GB.
Fix: the days of a batch are noted while its points are written; the points are then dealt by currency, symbol and hour once, and what was reached before an hour comes from one row for each hour. Copies need no step of their own, as they are never newer than their original. running_pairwise_average uses the same notes and no longer needs a cached list of touched hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1885 -> 1401 s, shuffle 7.38 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 8.10 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 587 -> 403 MB; at 6 GB of input CPU 9244 -> 6576 s, shuffle 45.50 -> 19.39 GB, spill 6.37 -> 0.00 GB, read 49.70 -> 50.09 GB, longest task 45 -> 29 s, peak JVM execution memory of a task 1276 -> 403 MB; with hot keys, at 1 GB of input CPU 2019 -> 1571 s, shuffle 7.37 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 8.11 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 587 -> 403 MB.

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxtide.functions.plans import computed_once
 from fxtide.functions.times import MS_PER_DAY, floor_to
 from fxtide.operators.fold import combine_runs, fold_runs
 from fxtide.operators.history import HOUR_MS
@@ -45,36 +46,37 @@ def newest_version(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(newest).select(*keys, "_row.*")
 
 
-def add_points(valid: DataFrame, batch_id: int, root: str) -> DataFrame:
+def add_points(valid: DataFrame, batch_id: int, root: str) -> tuple[int | None, int | None]:
     """Keep the points of a batch of valid ticks under ``root``, and give the
-    hours of arrival that they touch (currency, symbol, hour_ms, day)."""
+    first and the last day of their arrival, seen while they are written."""
     points = valid.select("currency", F.explode("rates").alias("symbol", "rate"), "timestamp", *ARRIVAL,
                           floor_to(F.col("broker_ms"), HOUR_MS).alias("hour_ms"))
     points = points.withColumn("day", F.floor(F.col("hour_ms") / MS_PER_DAY))
+    seen = Observation()
+    points = points.observe(seen, F.min("day").alias("first"), F.max("day").alias("last"))
     write_version(points.sortWithinPartitions("hour_ms"), batch_id, f"{root}/points", ["day"])
-    own = valid.sparkSession.read.schema(POINTS).parquet(f"{root}/points").where(F.col("batch_id") == batch_id)
-    return own.select(*KEYS, "hour_ms", "day").distinct()
+    days = seen.get
+    return days.get("first"), days.get("last")
 
 
 def points_of_days(spark: SparkSession, root: str, batch_id: int, first: int, last: int | None = None) -> DataFrame:
-    """The points that arrived on some days, of this batch and earlier ones,
-    each once however often its message landed."""
+    """The points that arrived on some days, of this batch and earlier ones. A
+    message that landed several times has each of its points as often."""
     days = F.col("day") >= first if last is None else F.col("day").between(first, last)
-    stored = spark.read.schema(POINTS).parquet(f"{root}/points").where(days & (F.col("batch_id") <= batch_id))
-    return stored.dropDuplicates(["src_partition", "seq", "symbol"]).drop("day", "batch_id")
+    return spark.read.schema(POINTS).parquet(f"{root}/points").where(days & (F.col("batch_id") <= batch_id)).drop("day")
 
 
 def fold_batch(valid: DataFrame, batch_id: int, root: str) -> None:
     """Bring the stored folds up to date with a batch of valid ticks: one fold
     summary for each currency, symbol and hour of arrival."""
-    spark = valid.sparkSession
-    touched = add_points(valid, batch_id, root).persist()
-    days = touched.agg(F.min("day"), F.max("day")).first()
-    if days[0] is not None:
-        points = points_of_days(spark, root, batch_id, *days).join(touched, [*KEYS, "hour_ms"], "left_semi")
+    first, last = add_points(valid, batch_id, root)
+    if first is not None:
+        stored = points_of_days(valid.sparkSession, root, batch_id, first, last)
+        touched = stored.where(F.col("batch_id") == batch_id).select(*KEYS, "hour_ms").distinct()
+        points = (stored.dropDuplicates(["src_partition", "seq", "symbol"]).drop("batch_id")
+                  .join(touched, [*KEYS, "hour_ms"], "left_semi"))
         write_version(fold_runs(points, [*KEYS, "hour_ms"], ARRIVAL, "rate", time="timestamp", arrival_ms="broker_ms"),
                       batch_id, f"{root}/folds")
-    touched.unpersist()
 
 
 def running_folds(spark: SparkSession, root: str) -> DataFrame:
@@ -84,16 +86,16 @@ def running_folds(spark: SparkSession, root: str) -> DataFrame:
     return combine_runs(hours, KEYS, "hour_ms").select(*KEYS, "rate", "n_ticks", "last_timestamp")
 
 
-def news(points: DataFrame, newest: DataFrame) -> DataFrame:
+def news(points: DataFrame, hours: DataFrame) -> DataFrame:
     """The points that are newer, by their own time, than all that arrived
-    before them. ``newest`` has the time reached earlier (currency, symbol, reached)."""
+    before them. ``hours`` has the hours to look at, with the time reached before
+    each (currency, symbol, hour_ms, reached); points of other hours are left out.
+
+    A copy of a point has the same time and place, so it is no news either."""
     inside = Window.partitionBy(*KEYS, "hour_ms").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*KEYS).orderBy("hour_ms").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (points.groupBy(*KEYS, "hour_ms").agg(F.max("timestamp").alias("_top"))
-             .withColumn("_before", F.max("_top").over(across)).drop("_top"))
-    seen = F.greatest(F.max("timestamp").over(inside), "_before", "reached")
-    return (points.join(hours, [*KEYS, "hour_ms"]).join(newest, KEYS, "left").withColumn("_seen", seen)
-            .where(F.col("_seen").isNull() | (F.col("timestamp") > F.col("_seen"))).drop("_seen", "_before", "reached"))
+    seen = F.greatest(F.max("timestamp").over(inside), "reached")
+    return (points.join(hours, [*KEYS, "hour_ms"]).withColumn("_seen", seen)
+            .where(F.col("_seen").isNull() | (F.col("timestamp") > F.col("_seen"))).drop("_seen", "reached"))
 
 
 def _bases(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
@@ -103,31 +105,43 @@ def _bases(spark: SparkSession, root: str, before: int | None = None) -> DataFra
     return spark.read.schema(BASES).parquet(f"{root}/bases").where(known).join(latest, [*KEYS, "hour_ms", "batch_id"], "left_semi")
 
 
+def _hours_from(points: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The hours to look at in a batch: for each currency and symbol, all from
+    the first that the batch touches. Each has its newest tick time and the one
+    reached before it (currency, symbol, hour_ms, newest, reached)."""
+    hours = points.groupBy(*KEYS, "hour_ms").agg(F.max("timestamp").alias("newest"), F.max("batch_id").alias("batch_id"))
+    if batch_id:
+        earlier = points.sparkSession.read.schema(HOURS).parquet(f"{root}/hours").where(F.col("batch_id") < batch_id)
+        hours = earlier.unionByName(hours).groupBy(*KEYS, "hour_ms").agg(F.max("newest").alias("newest"), F.max("batch_id").alias("batch_id"))
+    of_key = Window.partitionBy(*KEYS)
+    before = of_key.orderBy("hour_ms").rowsBetween(Window.unboundedPreceding, -1)
+    touched = F.when(F.col("batch_id") == batch_id, F.col("hour_ms"))
+    return (hours.withColumns({"reached": F.max("newest").over(before), "_first": F.min(touched).over(of_key)})
+            .where(F.col("hour_ms") >= F.col("_first")).drop("_first", "batch_id"))
+
+
 def alert_batch(valid: DataFrame, batch_id: int, root: str, threshold: float = 0.01) -> None:
     """Find the alerts of a batch of valid ticks, and anew those of later
     arrivals that landed before it. Rates of 0 or below take no part."""
     spark = valid.sparkSession
-    positive = valid.withColumn("rates", F.map_filter("rates", lambda _, rate: rate > 0))
-    touched = add_points(positive, batch_id, root).persist()
-    first_day = touched.agg(F.min("day")).first()[0]
-    if first_day is not None:
-        first = touched.groupBy(*KEYS).agg(F.min("hour_ms").alias("first_hour"))
-        points = (points_of_days(spark, root, batch_id, first_day).join(first, KEYS).where(F.col("hour_ms") >= F.col("first_hour"))
-                  .drop("first_hour").persist())
-        newest, base = first.select(*KEYS, F.lit(None).cast("long").alias("reached")), first.select(*KEYS, F.lit(None).cast("double").alias("base"))
-        if batch_id:
-            earlier = F.col("hour_ms") < F.col("first_hour")
-            newest = (spark.read.schema(HOURS).parquet(f"{root}/hours").where(F.col("batch_id") < batch_id).join(first, KEYS).where(earlier)
-                      .groupBy(*KEYS).agg(F.max("newest").alias("reached")))
-            base = (_bases(spark, root, batch_id).join(first, KEYS).where(earlier).groupBy(*KEYS)
-                    .agg(F.max_by("rate", F.struct(*ARRIVAL)).alias("base")))
-        fresh = news(points, newest).persist()
-        write_version(base_changes(fresh, base, threshold, KEYS), batch_id, f"{root}/bases")
-        fresh.unpersist()
-        # An hour counts as looked at only once its bases are stored.
-        write_version(points.groupBy(*KEYS, "hour_ms").agg(F.max("timestamp").alias("newest")), batch_id, f"{root}/hours")
-        points.unpersist()
-    touched.unpersist()
+    positive = computed_once(valid.withColumn("rates", F.map_filter("rates", lambda _, rate: rate > 0)), ["rates"])
+    first_day, _ = add_points(positive, batch_id, root)
+    if first_day is None:
+        return
+    # All steps over points go hour by hour, so they are dealt out once.
+    points = points_of_days(spark, root, batch_id, first_day).repartition(*KEYS, "hour_ms").persist()
+    hours = _hours_from(points, batch_id, root).persist()
+    base = spark.createDataFrame([], "currency string, symbol string, base double")
+    if batch_id:
+        first = hours.groupBy(*KEYS).agg(F.min("hour_ms").alias("first_hour"))
+        base = (_bases(spark, root, batch_id).join(first, KEYS).where(F.col("hour_ms") < F.col("first_hour")).groupBy(*KEYS)
+                .agg(F.max_by("rate", F.struct(*ARRIVAL)).alias("base")))
+    fresh = news(points.drop("batch_id"), hours.drop("newest")).persist()
+    write_version(base_changes(fresh, base, threshold, KEYS), batch_id, f"{root}/bases")
+    # An hour counts as looked at only once its bases are stored.
+    write_version(hours.drop("reached"), batch_id, f"{root}/hours")
+    for kept in (fresh, hours, points):
+        kept.unpersist()
 
 
 def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
