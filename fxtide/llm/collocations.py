op13_collocations: drop candidates that all shards together rule out

Symptom: the sequences to count exactly grow faster than the documents, as one shard with a few occurrences is enough to make a candidate.
Evidence: from 0.10 to 0.51 GB the shuffle of the exact count grew from 21 to 322 MB; the whole query shuffled 1,690 MB, growing with the power 1.18 of the input.
Fix: shards keep counts from half their own support on. A sequence stays a candidate only if these counts, with the most that other shards can add, reach the support. Results are the same.
Effect: at 0.6 GB of input CPU 1003 -> 866 s, shuffle 1.59 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10014 -> 7340 s, shuffle 22.95 -> 22.04 GB, spill 15.08 -> 6.24 GB, read 30.12 -> 30.12 GB, longest task 83 -> 55 s, peak JVM execution memory of a task 882 -> 882 MB; with hot keys, at 0.6 GB of input CPU 393 -> 377 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,8 +5,9 @@ The documents of a language are dealt over a few shards. A sequence that stands
 ``support`` times in all shards stands at least ``support / shards`` times in
 one of them, so each shard is mined completely at that lower support, from
 pairs to longer sequences whose parts are already known to be frequent. What is
-frequent in some shard is a candidate, and all candidates are then counted
-exactly over all documents.
+frequent in some shard is a candidate, unless the counts of all shards show that
+it can't reach ``support``. The candidates are then counted exactly over all
+documents.
 
 Only hashes of sequences take part in mining. Equal hashes of different
 sequences can add a candidate but never lose one, and counts are by words.
@@ -97,6 +98,7 @@ def frequent_sequences(docs: DataFrame, support: int = 30, longest: int = 4) ->
     """
     context = docs.sparkSession.sparkContext
     local = -(-support // SHARDS)
+    noted = -(-local // 2)  # shards keep counts from here on, so others are known to be lower
     words = durable(_scan(docs, lambda w: [w.counted(np.arange(len(w.ids)), 1)], COUNTED)
                     .groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n")))
     frequent = words.where(F.col("n") >= support)
@@ -114,8 +116,11 @@ def frequent_sequences(docs: DataFrame, support: int = 30, longest: int = 4) ->
             yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(found.view(np.int64)), pa.array(n)],
                                              names=["shard", "hash", "n"])
 
-        mined = (_scan(docs, mine, "shard int, hash long, n long").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= local))
+        in_shards = (_scan(docs, mine, "shard int, hash long, n long").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
+                     .where(F.col("n") >= noted))
+        most = F.sum("n") + (SHARDS - F.count("n")) * (noted - 1)
+        mined = (in_shards.groupBy("hash").agg(F.max("n").alias("top"), most.alias("most"))
+                 .where((F.col("top") >= local) & (F.col("most") >= support)))
         marks = marks | bit_table(mined, "hash", MARK_BITS)
         known.destroy()
 

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 
 from fxtide.llm import collocations
+from fxtide.llm.common import bit_table
 
 
 def plain(rows, support, longest, best, absorbed):
@@ -52,3 +53,18 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_a_sequence_too_rare_in_all_shards_together_is_no_candidate(spark, monkeypatch):
+    marked = []
+
+    def noting(df, *rest):
+        marked.append(df.count())
+        return bit_table(df, *rest)
+
+    monkeypatch.setattr(collocations, "bit_table", noting)
+    # "c d" reaches the support of 30; "a b" stands 10 times, enough for one shard alone.
+    rows = [("en", "a b")] * 10 + [("en", "a. b")] * 30 + [("en", "c d")] * 30 + [("en", "")]
+    found, _ = collocations.frequent_sequences(spark.createDataFrame(rows, "lang string, text string").coalesce(1), 30, 2)
+    assert {(r.phrase, r.n) for r in found.collect()} == {("a", 40), ("b", 40), ("c", 30), ("d", 30), ("c d", 30)}
+    assert marked == [4, 1]
