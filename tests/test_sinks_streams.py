@@ -5,7 +5,7 @@ import os
 
 import brute
 import pytest
-from helpers import close, keyed
+from helpers import close, keyed, messages
 from pyspark.sql import functions as F
 
 from fxtide.plans import jobs, streams
@@ -316,3 +316,18 @@ def test_window_stream_drops_ticks_of_closed_windows_only(spark, scratch):
     streams._window_summary_run(spark, folder, root, "1 minute", max_files_per_trigger=1)
     got = {r["window_start_ms"] - base: (r["rate"], r["n_ticks"]) for r in streams._summaries_at_end(spark, root).collect()}
     assert got == {0: (1.0, 1), 300_000: (2.0, 1), 900_000: (5.0, 2)}
+
+
+def test_a_batch_renders_each_line_once(spark, scratch):
+    # Made-up ticks: one with a rate, one without rates, one that is no tick.
+    rows = messages(spark, ['{"currency": "usd", "rates": {"BTC": "1.5"}, "timestamp": 7}', '{"currency": "usd", "rates": {}, "timestamp": 8}', "no tick"])
+    points, documents = [], []
+
+    def write_points(df):
+        points.append((df._jdf.queryExecution().optimizedPlan().toString().count("crypto_rates"), [r.line for r in df.collect()]))
+
+    sj.store_batch(sj.checked_stream(rows, dedupe=False), 0, write_points, lambda df: documents.extend(r.seq for r in df.collect()),
+                   f"{scratch}/quarantine", "quarantine")
+    assert points == [(1, ["crypto_rates,currency=USD BTC=1.5 7"])]
+    assert sorted(documents) == [0, 1]
+    assert [(r.seq, r.raw) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [(2, "no tick")]
